@@ -22,6 +22,7 @@ from encore.functions.columns import presence_flag, timestamp_text
 from encore.operators.encoding import encode_features
 from encore.operators.summaries import (
     CONCERT_MEASURES,
+    SUBSCRIPTION_MEASURES,
     DEFAULT_CUTOFF,
     TICKET_MEASURES,
     concert_summary,
@@ -40,8 +41,13 @@ STAGES = ("account_base", "clean_accounts", "geo_features", "ticket_features", "
 def account_base(train: DataFrame, accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Labelled accounts with their account attributes and subscription
     summary.  Nothing is filled; a repeated account id multiplies rows."""
+    return account_base_from(train, accounts, subscription_summary(subscriptions, KEY))
+
+
+def account_base_from(train: DataFrame, accounts: DataFrame, subscription_totals: DataFrame) -> DataFrame:
+    """:func:`account_base` with an already computed subscription summary."""
     spine = attach(train, accounts, KEY)
-    return attach(spine, subscription_summary(subscriptions, KEY), KEY)
+    return attach(spine, subscription_totals.select(KEY, *SUBSCRIPTION_MEASURES), KEY)
 
 
 def _history_fills(df: DataFrame) -> DataFrame:
@@ -119,7 +125,13 @@ def geo_features(cleaned: DataFrame, zipcodes: DataFrame) -> DataFrame:
 def ticket_features(df: DataFrame, tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Ticket-history measures before the cutoff and ``has_ticket_history``;
     unknown measures become 0."""
-    joined = attach_with_flag(df, ticket_summary(tickets, cutoff, KEY), "has_ticket_history", KEY)
+    return ticket_features_from(df, ticket_summary(tickets, cutoff, KEY))
+
+
+def ticket_features_from(df: DataFrame, ticket_totals: DataFrame) -> DataFrame:
+    """:func:`ticket_features` with an already computed ticket summary."""
+    summary = ticket_totals.select(KEY, *TICKET_MEASURES)
+    joined = attach_with_flag(df, summary, "has_ticket_history", KEY)
     return fill_zero(joined, TICKET_MEASURES)
 
 
@@ -127,10 +139,30 @@ def concert_features(
     df: DataFrame, tickets: DataFrame, concerts: DataFrame, cutoff: int = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Concert-catalogue measures of pre-cutoff tickets; unknown become 0."""
-    joined = attach(df, concert_summary(tickets, concerts, cutoff, KEY), KEY)
+    return concert_features_from(df, concert_summary(tickets, concerts, cutoff, KEY))
+
+
+def concert_features_from(df: DataFrame, concert_totals: DataFrame) -> DataFrame:
+    """:func:`concert_features` with an already computed concert summary."""
+    joined = attach(df, concert_totals.select(KEY, *CONCERT_MEASURES), KEY)
     return fill_zero(joined, CONCERT_MEASURES)
 
 
+def assembled_from_summaries(
+    train: DataFrame,
+    accounts: DataFrame,
+    zipcodes: DataFrame,
+    subscription_totals: DataFrame,
+    ticket_totals: DataFrame,
+    concert_totals: DataFrame,
+) -> DataFrame:
+    """The assembled rows before encoding, from per-account summaries that
+    are maintained elsewhere (for example incrementally by a stream)."""
+    base = account_base_from(train, accounts, subscription_totals)
+    geo = geo_features(clean_accounts(base), zipcodes)
+    return concert_features_from(ticket_features_from(geo, ticket_totals), concert_totals)
+
+
 def stage_frames(tables: dict[str, DataFrame], cutoff: int = DEFAULT_CUTOFF) -> dict[str, DataFrame]:
     """Every feature-building stage before encoding, by name, all lazy."""
     base = account_base(tables["train"], tables["accounts"], tables["subscriptions"])

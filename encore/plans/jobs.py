@@ -10,6 +10,7 @@ output location is given.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import uuid
@@ -17,9 +18,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import encoding, profile, reports, summaries
+from pyspark.ml.classification import GBTClassificationModel
+
+from encore.operators import encoding, folds, modeling, profile, reports, summaries
 from encore.plans import features
-from encore.session import checkpoint_dir
+from encore.session import checkpoint_dir, materialize
 from encore.sources.csv import read_features_csv, write_features_csv
 from encore.sources.tables import load_tables, read_table, table_path, write_table
 
@@ -302,3 +305,136 @@ def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_rate_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase rate by subscription, ticket and donation history."""
     return reports.label_rate_by_history(features.feature_table(tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- models
+
+
+def _feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_table(tables(spark, tables_dir))
+
+
+def folded_matrix(feature_rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Feature matrix of the feature table with its cross-validation fold."""
+    with_folds = folds.assign_folds(feature_rows, k, seed)
+    matrix = modeling.feature_matrix(with_folds.drop("fold"))
+    names = modeling.names_of(matrix)
+    return with_folds.select(
+        "account_id",
+        "label",
+        F.array(*[F.col(f"`{c}`").cast("double") for c in names]).alias(
+            modeling.FEATURES, metadata={"feature_names": names}
+        ),
+        "fold",
+    )
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(account_id, label, features array) with the names in column metadata."""
+    return modeling.feature_matrix(_feature_rows(spark, tables_dir))
+
+
+def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(account_id, label, fold): five shuffled folds with seed 42."""
+    return folds.assign_folds(_feature_rows(spark, tables_dir)).select("account_id", "label", "fold")
+
+
+def _logistic_fit(train: DataFrame):
+    return modeling.fit_penalised_logistic(train)
+
+
+def _boosted_fit(train: DataFrame):
+    return modeling.boosted_trees().fit(modeling.with_vector(train))
+
+
+def fit_logistic(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the penalised logistic regression on all rows, save it and return
+    its coefficients (one row per feature, then the intercept)."""
+    matrix = materialize(modeling.feature_matrix(_feature_rows(spark, tables_dir)))
+    model = modeling.fit_logistic(matrix)
+    modeling.save_model(model, model_path or work_dir(spark, "logistic-model"))
+    return model.terms(spark)
+
+
+def fit_boosted_trees(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the 300-round boosted trees on all rows, save the model and return
+    its feature importances."""
+    matrix = materialize(modeling.feature_matrix(_feature_rows(spark, tables_dir)))
+    model = modeling.fit_boosted_trees(matrix)
+    model.write().overwrite().save(model_path or work_dir(spark, "boosted-model"))
+    return modeling.importances(model, modeling.names_of(matrix))
+
+
+def score_labelled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit logistic regression on all rows and score every row's propensity."""
+    matrix = materialize(modeling.feature_matrix(_feature_rows(spark, tables_dir)))
+    model = modeling.fit_logistic(matrix)
+    return modeling.predict(model, matrix)
+
+
+def out_of_fold_predictions_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out logistic predictions for every row, one fit per fold."""
+    folded = folded_matrix(_feature_rows(spark, tables_dir))
+    return modeling.out_of_fold(folded, _logistic_fit, modeling.PenalisedLogisticModel).select(
+        "account_id", "label", "fold", "probability", "prediction"
+    )
+
+
+def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-fold accuracy of the penalised logistic regression."""
+    folded = folded_matrix(_feature_rows(spark, tables_dir))
+    return modeling.cross_validate(folded, _logistic_fit, "logistic_regression", modeling.PenalisedLogisticModel)
+
+
+def cross_validate_boosted_trees(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Five-fold accuracy of the boosted trees.  Each fold's model is saved
+    under ``model_dir`` as soon as it is fitted, so a rerun with the same
+    folder resumes after the last finished fold."""
+    folded = materialize(folded_matrix(_feature_rows(spark, tables_dir)))
+    model_dir = model_dir or boosted_model_dir(spark, folded)
+    return modeling.cross_validate(folded, _boosted_fit, "boosted_trees", GBTClassificationModel, model_dir=model_dir)
+
+
+def boosted_model_dir(spark: SparkSession, folded: DataFrame) -> str:
+    """Folder for the per-fold boosted-tree models of these exact rows and
+    settings under the shared checkpoint folder: a stopped or repeated run
+    on the same rows finds the folds already fitted and resumes."""
+    settings = "-".join(f"{k}{v}" for k, v in sorted(modeling.BOOSTED_TREES.items()))
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass model_dir")
+    return os.path.join(base, f"encore-boosted-{modeling.fingerprint(folded)}-{hashlib.md5(settings.encode()).hexdigest()[:8]}")
+
+
+def compare_models_on(spark: SparkSession, feature_path: str, output: str) -> DataFrame:
+    """The modelling job over a written feature table: five shared folds,
+    both models, per-fold accuracies written to ``<output>/fold_accuracy``,
+    and the mean accuracy per model returned."""
+    rows = spark.read.parquet(feature_path)
+    folded = materialize(folded_matrix(rows))
+    scores = modeling.cross_validate(folded, _logistic_fit, "logistic_regression", modeling.PenalisedLogisticModel).unionByName(
+        modeling.cross_validate(
+            folded,
+            _boosted_fit,
+            "boosted_trees",
+            GBTClassificationModel,
+            model_dir=boosted_model_dir(spark, folded),
+        )
+    )
+    fold_path = os.path.join(output, "fold_accuracy")
+    write_table(scores, fold_path)
+    fold_scores = spark.read.parquet(fold_path)
+    for row in fold_scores.orderBy("model", "fold").collect():
+        log.info("[%s] fold %d accuracy %.4f (n=%d)", row.model, row.fold, row.accuracy, row.n)
+    return modeling.compare_models(fold_scores)
+
+
+def model_comparison(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Build and write the feature table, then compare the two models by mean
+    five-fold accuracy."""
+    output = output or work_dir(spark, "model-comparison")
+    paths = {name: table_path(tables_dir, name) for name in INPUTS}
+    feature_path = build_feature_table(spark, paths, os.path.join(output, "feature_table"))
+    return compare_models_on(spark, feature_path, output)
