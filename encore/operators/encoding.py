@@ -58,8 +58,14 @@ def fit_value_shares(
     cols = list(cols) if cols is not None else text_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame([], SHARE_SCHEMA)
-    total = rows if rows is not None else df.count()
     counts = value_counts(df, cols)
+    if rows is None:
+        counts = materialize(counts)
+        # Every row holds exactly one value of each column, so the counts of
+        # any one column add up to the row count.
+        total = counts.where(F.col("column") == F.lit(cols[0])).agg(F.sum("n")).first()[0] or 0
+    else:
+        total = rows
     return counts.select(
         "column",
         "value",
@@ -141,6 +147,6 @@ def encode_features(
     cols = text_columns(df, exclude=(id_col,))
     if shares is None:
         df = materialize(df)
-        shares = materialize(fit_value_shares(df, cols))
+        shares = fit_value_shares(df, cols)
     encoded = apply_value_shares(df, shares, cols)
     return finish_encoding(encoded, cols, id_col, label, training)

@@ -9,7 +9,7 @@ volume than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import (
@@ -102,33 +102,6 @@ def tickets_before_cutoff(tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> D
     return tickets.where(before_cutoff(season_start_year("season"), cutoff))
 
 
-def ticket_measures(approximate_distinct: bool = False, rsd: float = 0.02) -> list[Column]:
-    """The ten ticket-history aggregates over rows carrying ticket fields.
-
-    With ``approximate_distinct`` the three distinct counts use HyperLogLog++
-    sketches (relative standard deviation ``rsd``) instead of exact distinct
-    aggregation; all other measures stay exact.
-    """
-
-    def distinct(col: str) -> Column:
-        if approximate_distinct:
-            return F.approx_count_distinct(col, rsd)
-        return F.count_distinct(col)
-
-    return [
-        F.count(F.lit(1)).alias("total_ticket_orders"),
-        F.coalesce(F.sum("no_seats"), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
-        F.avg("no_seats").alias("avg_seats_per_order"),
-        distinct("season").alias("ticket_season_count"),
-        distinct("location").alias("locations_visited"),
-        distinct("set_no").alias("sets_attended"),
-        F.max("season_start_year").alias("last_ticket_season"),
-        F.max("price_level_number").alias("max_price_level"),
-        F.max("is_multiple_ticket").alias("any_multiple_tickets"),
-        F.avg("is_multiple_ticket").alias("share_multiple_tickets"),
-    ]
-
-
 def _ticket_rows(tickets: DataFrame, cutoff: int, key: str) -> DataFrame:
     year = season_start_year("season")
     return tickets.where(F.col(key).isNotNull() & before_cutoff(year, cutoff)).select(
@@ -143,6 +116,56 @@ def _ticket_rows(tickets: DataFrame, cutoff: int, key: str) -> DataFrame:
     )
 
 
+REDUCTION_KEYS = ("season", "location", "set_no", "season_start_year")
+
+
+def ticket_reduction(tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF, key: str = "account_id") -> DataFrame:
+    """Tickets kept by the cutoff (null accounts left out), reduced to one row
+    per (account, season, location, set_no) with additive partial measures.
+
+    Every ticket summary is derived from this one reduction, so a job that
+    needs several of them scans and shuffles the tickets once (Spark reuses
+    the identical exchange).  The grouping key is finer than the account, so
+    a very active account is spread over many groups, and the aggregation
+    combines rows map-side before the shuffle.
+    """
+    rows = _ticket_rows(tickets, cutoff, key)
+    return rows.groupBy(key, *REDUCTION_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("no_seats").alias("_seat_sum"),
+        F.count("no_seats").alias("_seat_rows"),
+        F.max("price_level_number").alias("_max_price"),
+        F.max("is_multiple_ticket").alias("_any_multiple"),
+        F.sum("is_multiple_ticket").alias("_multiple_rows"),
+    )
+
+
+def reduced_ticket_measures(approximate_distinct: bool = False, rsd: float = 0.02) -> list[Column]:
+    """The ten ticket measures over rows of :func:`ticket_reduction`.
+
+    Counts and sums add the partial measures; the distinct counts count
+    distinct values among the reduced rows, which hold the same values as
+    the tickets.  With ``approximate_distinct`` they use HyperLogLog++
+    sketches (relative standard deviation ``rsd``).
+    """
+
+    def distinct(col: str) -> Column:
+        return F.approx_count_distinct(col, rsd) if approximate_distinct else F.count_distinct(col)
+
+    return [
+        F.sum("_rows").cast("bigint").alias("total_ticket_orders"),
+        F.coalesce(F.sum("_seat_sum"), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
+        F.try_divide(F.sum("_seat_sum").cast("double"), F.sum("_seat_rows")).alias("avg_seats_per_order"),
+        distinct("season").cast("bigint").alias("ticket_season_count"),
+        distinct("location").cast("bigint").alias("locations_visited"),
+        distinct("set_no").cast("bigint").alias("sets_attended"),
+        F.max("season_start_year").alias("last_ticket_season"),
+        F.max("_max_price").alias("max_price_level"),
+        F.max("_any_multiple").alias("any_multiple_tickets"),
+        (F.sum("_multiple_rows") / F.sum("_rows")).alias("share_multiple_tickets"),
+    ]
+
+
 def ticket_summary(
     tickets: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
@@ -153,8 +176,8 @@ def ticket_summary(
 
     Null accounts are left out; repeated rows count each time.
     """
-    rows = _ticket_rows(tickets, cutoff, key)
-    return rows.groupBy(key).agg(*ticket_measures(approximate_distinct))
+    reduced = ticket_reduction(tickets, cutoff, key)
+    return reduced.groupBy(key).agg(*reduced_ticket_measures(approximate_distinct))
 
 
 def ticket_summary_by_cutoff(
@@ -162,49 +185,116 @@ def ticket_summary_by_cutoff(
     cutoffs=(2010, 2011, 2012, 2013, 2014),
     key: str = "account_id",
 ) -> DataFrame:
-    """The ticket measures as of each cutoff, one row per (cutoff, account).
+    """The ten ticket measures as of each cutoff, one row per (cutoff, account)
+    that has a kept row at that cutoff.
+
+    A row with start year y is kept by every cutoff above y, and a row with
+    an unknown year by all of them.  Instead of copying each ticket once per
+    cutoff, the ticket reduction (:func:`ticket_reduction`) is summarised:
 
-    Each ticket row is tagged with every cutoff that keeps it (a row of
-    start year y is kept by cutoffs above y; an unknown year by all) and the
-    measures are aggregated once, grouped by (cutoff, account).  This reads
-    the tickets once instead of once per cutoff.
+    * per (account, start year): rows, seat sum and count, maxima and flag
+      sum, which add up over the years a cutoff keeps;
+    * per (account, season), (account, location) and (account, set_no): the
+      earliest start year (unknown counts as earliest), since a value is
+      counted at a cutoff exactly when its earliest row is kept.
+
+    Only these reduced rows are tagged with the cutoffs that keep them and
+    summed per (cutoff, account).
     """
-    last = max(cutoffs)
-    rows = _ticket_rows(tickets, last, key)
+    cutoffs = sorted(cutoffs)
+    rows = ticket_reduction(tickets, max(cutoffs), key)
     year = F.col("season_start_year")
-    tags = F.filter(
-        F.array(*[F.lit(c) for c in sorted(cutoffs)]),
-        lambda c: year.isNull() | (year < c),
+
+    def kept_by(first_year: Column) -> Column:
+        return F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: first_year.isNull() | (first_year < c))
+
+    by_year = rows.groupBy(key, "season_start_year").agg(
+        *[F.sum(c).alias(c) for c in ("_rows", "_seat_sum", "_seat_rows", "_multiple_rows")],
+        *[F.max(c).alias(c) for c in ("_max_price", "_any_multiple")],
     )
-    return (
-        rows.select(F.explode(tags).alias("cutoff"), *rows.columns)
+    measures = (
+        by_year.select(F.explode(kept_by(year)).alias("cutoff"), *by_year.columns)
         .groupBy("cutoff", key)
-        .agg(*ticket_measures())
+        .agg(
+            F.sum("_rows").alias("total_ticket_orders"),
+            F.coalesce(F.sum("_seat_sum"), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
+            F.try_divide(F.sum("_seat_sum").cast("double"), F.sum("_seat_rows")).alias("avg_seats_per_order"),
+            F.max("season_start_year").alias("last_ticket_season"),
+            F.max("_max_price").alias("max_price_level"),
+            F.max("_any_multiple").alias("any_multiple_tickets"),
+            (F.sum("_multiple_rows") / F.sum("_rows")).alias("share_multiple_tickets"),
+        )
+    )
+
+    def first_years(col: str, name: str) -> DataFrame:
+        firsts = (
+            rows.where(F.col(col).isNotNull())
+            .groupBy(key, col)
+            .agg(F.when(F.count_if(year.isNull()) > 0, F.lit(None)).otherwise(F.min(year)).alias("_first"))
+        )
+        return firsts.select(key, F.lit(name).alias("_measure"), F.explode(kept_by(F.col("_first"))).alias("cutoff"))
+
+    distinct_names = {"season": "ticket_season_count", "location": "locations_visited", "set_no": "sets_attended"}
+    firsts = first_years("season", "ticket_season_count")
+    for col in ("location", "set_no"):
+        firsts = firsts.unionByName(first_years(col, distinct_names[col]))
+    counts = (
+        firsts.groupBy("cutoff", key)
+        .pivot("_measure", list(distinct_names.values()))
+        .agg(F.count(F.lit(1)))
+    )
+    joined = measures.join(counts, ["cutoff", key], "left")
+    return joined.select(
+        F.col("cutoff").cast("int").alias("cutoff"),
+        key,
+        F.col("total_ticket_orders").cast("bigint").alias("total_ticket_orders"),
+        "total_seats_ticket",
+        "avg_seats_per_order",
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in distinct_names.values()],
+        "last_ticket_season",
+        "max_price_level",
+        "any_multiple_tickets",
+        "share_multiple_tickets",
     )
 
 
-def _catalog(concerts: DataFrame) -> DataFrame:
+def _catalog(concerts: DataFrame, mark_primary: bool = False) -> DataFrame:
     """Catalogue rows reduced to the lookup key and the three measured texts,
-    plus a marker that tells a real match from a miss."""
-    return concerts.select(
+    plus a marker that tells a real match from a miss.  With
+    ``mark_primary``, ``_primary`` is true on exactly one catalogue row per
+    key (a window over the small catalogue only)."""
+    cols = [
         *[F.col(k).alias(f"_cat_{k}") for k in CATALOG_KEYS],
         "concert_name",
         "who",
         "what",
         F.lit(True).alias("_catalogued"),
-    )
+    ]
+    if mark_primary:
+        per_key = Window.partitionBy(*CATALOG_KEYS).orderBy("concert_name", "who", "what")
+        cols.append((F.row_number().over(per_key) == 1).alias("_primary"))
+    return concerts.select(*cols)
 
 
-def join_catalog(tickets: DataFrame, concerts: DataFrame, keep_marker: bool = False) -> DataFrame:
+def join_catalog(
+    tickets: DataFrame,
+    concerts: DataFrame,
+    keep_marker: bool = False,
+    mark_primary: bool = False,
+) -> DataFrame:
     """Left join tickets to the concert catalogue on (season, set_no, location).
 
     Two nulls match (null-safe equality) and a key with several catalogue
     rows fans the ticket out.  The catalogue is broadcast when its row count
     is proven small, so the ticket side is never shuffled for the join.
+    With ``mark_primary``, ``_primary`` is true on exactly one output row per
+    input row (the unmatched row, or one of the matches).
     """
-    cat = broadcast_if_small(_catalog(concerts))
+    cat = broadcast_if_small(_catalog(concerts, mark_primary), bounded_by=concerts)
     cond = [F.col(k).eqNullSafe(F.col(f"_cat_{k}")) for k in CATALOG_KEYS]
     joined = tickets.join(cat, cond, "left").drop(*[f"_cat_{k}" for k in CATALOG_KEYS])
+    if mark_primary:
+        joined = joined.withColumn("_primary", F.coalesce(F.col("_primary"), F.lit(True)))
     return joined if keep_marker else joined.drop("_catalogued")
 
 
@@ -224,13 +314,17 @@ def concert_summary(
     many distinct concerts, performers and programmes, and the known share.
 
     The denominator of the share is the number of joined rows, so a ticket
-    matching two catalogue rows counts twice.
+    matching two catalogue rows counts twice.  The catalogue is matched to the
+    ticket reduction (one row per account and catalogue key, weighted by its
+    ticket count) rather than to every ticket.
     """
-    kept = tickets_before_cutoff(tickets.where(F.col(key).isNotNull()), cutoff).select(key, *CATALOG_KEYS)
-    joined = join_catalog(kept, concerts)
+    reduced = ticket_reduction(tickets, cutoff, key).select(key, *CATALOG_KEYS, "_rows")
+    joined = join_catalog(reduced, concerts)
     summary = joined.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_joined_rows"),
-        F.count("concert_name").alias("known_concert_orders"),
+        F.sum("_rows").alias("_joined_rows"),
+        F.coalesce(F.sum(F.when(F.col("concert_name").isNotNull(), F.col("_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("known_concert_orders"),
         F.count_distinct("concert_name").alias("unique_concert_names"),
         F.count_distinct("who").alias("unique_performers"),
         F.count_distinct("what").alias("unique_programs"),
@@ -246,6 +340,58 @@ def concert_summary(
     )
 
 
+def ticket_history(
+    tickets: DataFrame,
+    concerts: DataFrame,
+    cutoff: int = DEFAULT_CUTOFF,
+    key: str = "account_id",
+) -> DataFrame:
+    """The ten ticket measures and the six concert measures per account, from
+    one scan and one reduction of the tickets.
+
+    The ticket reduction is matched to the catalogue once.  A reduced row
+    that matches several catalogue rows fans out; the concert measures count
+    every joined row, while the additive ticket measures only count the one
+    row marked primary, so they equal :func:`ticket_summary`.  Distinct
+    counts and maxima are not changed by repeated rows.
+    """
+    reduced = ticket_reduction(tickets, cutoff, key)
+    joined = join_catalog(reduced, concerts, mark_primary=True)
+
+    def once(col: str) -> Column:
+        return F.when(F.col("_primary"), F.col(col))
+
+    history = joined.groupBy(key).agg(
+        F.sum(once("_rows")).cast("bigint").alias("total_ticket_orders"),
+        F.coalesce(F.sum(once("_seat_sum")), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
+        F.try_divide(F.sum(once("_seat_sum")).cast("double"), F.sum(once("_seat_rows"))).alias("avg_seats_per_order"),
+        F.count_distinct("season").alias("ticket_season_count"),
+        F.count_distinct("location").alias("locations_visited"),
+        F.count_distinct("set_no").alias("sets_attended"),
+        F.max("season_start_year").alias("last_ticket_season"),
+        F.max("_max_price").alias("max_price_level"),
+        F.max("_any_multiple").alias("any_multiple_tickets"),
+        (F.sum(once("_multiple_rows")) / F.sum(once("_rows"))).alias("share_multiple_tickets"),
+        F.sum("_rows").alias("_joined_rows"),
+        F.coalesce(F.sum(F.when(F.col("concert_name").isNotNull(), F.col("_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("known_concert_orders"),
+        F.count_distinct("concert_name").alias("unique_concert_names"),
+        F.count_distinct("who").alias("unique_performers"),
+        F.count_distinct("what").alias("unique_programs"),
+    )
+    return history.select(
+        key,
+        *TICKET_MEASURES,
+        "known_concert_orders",
+        "unique_concert_names",
+        "unique_performers",
+        "unique_programs",
+        safe_ratio("known_concert_orders", "_joined_rows").alias("share_known_concerts"),
+        positive_flag("known_concert_orders").alias("has_concert_metadata"),
+    )
+
+
 ZIP_ATTRIBUTES = (
     "zipcodetype",
     "city",

@@ -41,16 +41,19 @@ def lookup_roles(
     dimension: DataFrame,
     dim_key: str,
     roles: dict[str, str],
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join one dimension several times, once per role.
 
     ``roles`` maps a prefix to the column of ``df`` that holds the key for
     that role, e.g. ``{"shipping_": "shipping_zip_clean"}``.  Each copy of
     the dimension gets its attributes prefixed.  The dimension is broadcast
-    when its size is proven small, so ``df`` is not shuffled.
+    when its size is proven small (``bounded_by``: a frame with at least as
+    many rows, such as the table the dimension is built from), so ``df`` is
+    not shuffled.
     """
     attrs = [c for c in dimension.columns if c != dim_key]
-    small = broadcast_if_small(dimension)
+    small = broadcast_if_small(dimension, bounded_by=bounded_by)
     out = df
     for prefix, key_col in roles.items():
         side = small.select(

@@ -27,6 +27,7 @@ from encore.operators.summaries import (
     TICKET_MEASURES,
     concert_summary,
     subscription_summary,
+    ticket_history,
     ticket_summary,
     zip_dimension,
     zip_fields,
@@ -112,6 +113,7 @@ def geo_features(cleaned: DataFrame, zipcodes: DataFrame) -> DataFrame:
         dim,
         "zip_clean",
         {"shipping_": "shipping_zip_clean", "billing_": "billing_zip_clean"},
+        bounded_by=zipcodes,
     )
     flagged = joined.withColumns(
         {
@@ -163,13 +165,28 @@ def assembled_from_summaries(
     return concert_features_from(ticket_features_from(geo, ticket_totals), concert_totals)
 
 
+def history_features(df: DataFrame, history: DataFrame) -> DataFrame:
+    """Attach the combined ticket and concert history (one join): the ten
+    ticket measures, ``has_ticket_history``, then the six concert measures,
+    unknown values filled with 0.  Equals :func:`concert_features` of
+    :func:`ticket_features`."""
+    joined = attach_with_flag(df, history, "has_ticket_history", KEY)
+    ordered = joined.select(*df.columns, *TICKET_MEASURES, "has_ticket_history", *CONCERT_MEASURES)
+    return fill_zero(ordered, TICKET_MEASURES + CONCERT_MEASURES)
+
+
 def stage_frames(tables: dict[str, DataFrame], cutoff: int = DEFAULT_CUTOFF) -> dict[str, DataFrame]:
-    """Every feature-building stage before encoding, by name, all lazy."""
+    """Every feature-building stage before encoding, by name, all lazy.
+
+    The ticket and concert stages share one ticket history: the tickets are
+    scanned, reduced and joined to the spine once.
+    """
     base = account_base(tables["train"], tables["accounts"], tables["subscriptions"])
     cleaned = clean_accounts(base)
     geo = geo_features(cleaned, tables["zipcodes"])
-    tickets = ticket_features(geo, tables["tickets"], cutoff)
-    concerts = concert_features(tickets, tables["tickets"], tables["concerts"], cutoff)
+    history = ticket_history(tables["tickets"], tables["concerts"], cutoff, KEY)
+    concerts = history_features(geo, history)
+    tickets = concerts.drop(*CONCERT_MEASURES)
     return {
         "account_base": base,
         "clean_accounts": cleaned,

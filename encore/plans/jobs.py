@@ -339,8 +339,7 @@ def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folds.assign_folds(_feature_rows(spark, tables_dir)).select("account_id", "label", "fold")
 
 
-def _logistic_fit(train: DataFrame):
-    return modeling.fit_penalised_logistic(train)
+_logistic_fit = modeling.fit_penalised_logistic_folds
 
 
 def _boosted_fit(train: DataFrame):

@@ -53,10 +53,18 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven small.
 
-    Otherwise the frame is returned unchanged and the join planner chooses a
-    shuffle join (and AQE may still switch to broadcast at run time).
+    ``bounded_by`` is a frame known to have at least as many rows as ``df``
+    (for example the table a dimension is aggregated from); counting a plain
+    table scan reads no column data, so the check stays cheap and ``df`` is
+    not computed twice.  Otherwise the frame is returned unchanged and the
+    join planner chooses a shuffle join (AQE may still switch to broadcast
+    at run time from measured sizes).
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(df if bounded_by is None else bounded_by, max_rows) else df
