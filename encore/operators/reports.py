@@ -54,15 +54,17 @@ def join_coverage_report(tables: dict[str, DataFrame], cutoff: int = DEFAULT_CUT
         labelled_codes.where(F.col("bill").isNotNull()).join(dim, "bill", "left_anti").select(KEY).distinct()
     )
     codes_match = labelled_codes.where(F.col("ship") == F.col("bill")).select(KEY).distinct()
-    subs_2014 = subs.where(F.substring("season", 1, 4) == F.lit(str(cutoff))).select(KEY)
+    subs_2014 = subs.where(F.substring("season", 1, 4) == F.lit(str(cutoff))).select(KEY).distinct()
 
+    # Right sides of the semi and anti joins are reduced to distinct ids
+    # first, which combines map-side, so only distinct ids are shuffled.
+    account_ids = accounts.select(KEY).distinct()
+    subscriber_ids = subs.select(KEY).distinct()
+    ticket_ids = kept.select(KEY).distinct()
     parts = [
-        _check("labelled_ids_without_account", _count(ids.join(accounts.select(KEY), KEY, "left_anti"))),
-        _check("labelled_ids_without_subscription", _count(ids.join(subs.select(KEY), KEY, "left_anti"))),
-        _check(
-            "labelled_ids_without_pre_cutoff_ticket",
-            _count(ids.join(kept.select(KEY), KEY, "left_anti")),
-        ),
+        _check("labelled_ids_without_account", _count(ids.join(account_ids, KEY, "left_anti"))),
+        _check("labelled_ids_without_subscription", _count(ids.join(subscriber_ids, KEY, "left_anti"))),
+        _check("labelled_ids_without_pre_cutoff_ticket", _count(ids.join(ticket_ids, KEY, "left_anti"))),
         _check("tickets_without_account_id", ticket_counts.select(F.col("no_id").alias("n"))),
         _check("tickets_with_unknown_season_year", ticket_counts.select(F.col("no_year").alias("n"))),
         _check("tickets_removed_by_cutoff", ticket_counts.select(F.col("removed").alias("n"))),
@@ -131,11 +133,22 @@ def duplicate_keys_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def label_rate_by(features: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows, positive labels and purchase rate per combination of ``cols``."""
+    return features.groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+    ).select(*cols, "rows", "positives", (F.col("positives") / F.col("rows")).alias("rate"))
+
+
 def label_rate_by_history(features: DataFrame) -> DataFrame:
     """Purchase rate per combination of subscription, ticket and donation
     history flags."""
-    flags = ["has_subscription_history", "has_ticket_history", "has_donated"]
-    return features.groupBy(*flags).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("label") == 1).alias("positives"),
-    ).select(*flags, "rows", "positives", (F.col("positives") / F.col("rows")).alias("rate"))
+    return label_rate_by(features, ["has_subscription_history", "has_ticket_history", "has_donated"])
+
+
+def label_rate_by_ticket_recency(features: DataFrame) -> DataFrame:
+    """Purchase rate by the start year of the latest pre-cutoff ticket season
+    (0 when the account has no ticket history), split by subscription
+    history: how recent single-ticket buying relates to subscribing."""
+    return label_rate_by(features, ["last_ticket_season", "has_subscription_history"])

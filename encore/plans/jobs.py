@@ -302,6 +302,11 @@ def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_keys_report(tables(spark, tables_dir))
 
 
+def label_rate_by_ticket_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase rate by latest ticket season and subscription history."""
+    return reports.label_rate_by_ticket_recency(features.feature_table(tables(spark, tables_dir)))
+
+
 def label_rate_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase rate by subscription, ticket and donation history."""
     return reports.label_rate_by_history(features.feature_table(tables(spark, tables_dir)))
@@ -379,6 +384,12 @@ def out_of_fold_predictions_logistic(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def calibration_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-fold logistic probabilities in ten bands against the observed
+    purchase rate: whether the propensity scores can be read as rates."""
+    return modeling.calibration_bands(out_of_fold_predictions_logistic(spark, tables_dir))
+
+
 def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold accuracy of the penalised logistic regression."""
     folded = folded_matrix(_feature_rows(spark, tables_dir))
