@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -121,6 +121,35 @@ def ingest(df: DataFrame, table: str | TableSpec, tokens=NULL_TOKENS) -> DataFra
     return renamed.select(exprs)
 
 
+def with_file_position(raw: DataFrame, col: str = "row_id") -> DataFrame:
+    """Prepend ``col``: the 1-based position of each row in its input files.
+
+    Positions inside a split come from ``monotonically_increasing_id`` taken
+    at the scan; splits are ordered by file path and start offset, and their
+    row counts (one row per split, so a small table) give each split's
+    offset.  For a single input file this is the file order exactly.
+    """
+    tagged = raw.select(
+        "*",
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+    )
+    split = F.shiftright("_pos", 33)
+    sizes = tagged.groupBy(split.alias("_split")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_file").alias("_file"), F.min("_start").alias("_start")
+    )
+    offsets = sizes.select(
+        "_split",
+        (F.sum("_n").over(Window.orderBy("_file", "_start", "_split")) - F.col("_n")).alias("_offset"),
+    )
+    within = F.col("_pos") - F.shiftleft(F.shiftright("_pos", 33), 33)
+    return tagged.join(F.broadcast(offsets), split == F.col("_split")).select(
+        (F.col("_offset") + within + F.lit(1)).cast("bigint").alias(col),
+        *[F.col(f"`{c}`") for c in raw.columns],
+    )
+
+
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` inside a folder of tables: ``<dir>/<name>.<fmt>``."""
     return os.path.join(tables_dir, f"{name}.{fmt}")
@@ -145,6 +174,10 @@ def read_table(
         from encore.sources.csv import read_raw_csv
 
         raw = read_raw_csv(spark, path, **csv_options)
+        spec = _spec(table)
+        if "row_id" in spec.required and "row_id" not in [normalise_name(c) for c in raw.columns]:
+            # The postal export has no position column: derive it from file order.
+            raw = with_file_position(raw)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return ingest(raw, table)

@@ -105,3 +105,25 @@ def test_features_csv_round_trip(spark, scratch):
     assert back.columns == df.columns
     got = sorted(tuple(r) for r in back.collect())
     assert got == sorted(rows)
+
+
+def test_postal_csv_gets_file_positions(spark, scratch):
+    path = os.path.join(scratch, "zipcodes.csv")
+    # Made-up postal rows; the repeated code's first row must win.
+    lines = ["Zipcode,ZipCodeType,City,State,LocationType,Lat,Long,Location,Decommisioned"]
+    for i in range(2000):
+        lines.append(f"{10000 + i % 700:05d},STANDARD,CITY{i},ST,PRIMARY,1.0,2.0,NA-US-ST-CITY{i},false")
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_table(spark, path, "zipcodes", fmt="csv")
+        rows = df.select("row_id", "city").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert df.columns[:3] == ["row_id", "zipcode", "zipcodetype"] and "lon" in df.columns
+    assert sorted((r.row_id, r.city) for r in rows) == [(i + 1, f"CITY{i}") for i in range(2000)]
+    from encore.operators.summaries import zip_dimension
+
+    first = {r.zip_clean: r.city for r in zip_dimension(df).collect()}
+    assert first["10000"] == "CITY0" and first["10699"] == "CITY699"
