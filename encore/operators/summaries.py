@@ -62,15 +62,20 @@ def subscription_summary(subscriptions: DataFrame, key: str = "account_id") -> D
     Rows with a null account are left out.  ``total_seats`` is 0 (not null)
     when every seat count of the account is null, so "has a subscription row"
     can be read from it after the join.
+
+    The rows are first reduced to one per (account, season), a hash
+    aggregation that combines map-side; the distinct count and the text
+    maximum then run over those few rows, without an expand step.
     """
-    return (
+    per_season = (
         subscriptions.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.coalesce(F.sum("no_seats"), F.lit(0)).cast("bigint").alias("total_seats"),
-            F.count_distinct("season").alias("num_seasons"),
-            F.max("season").alias("last_season"),
-        )
+        .groupBy(key, "season")
+        .agg(F.sum("no_seats").alias("_seats"))
+    )
+    return per_season.groupBy(key).agg(
+        F.coalesce(F.sum("_seats"), F.lit(0)).cast("bigint").alias("total_seats"),
+        F.count("season").alias("num_seasons"),
+        F.max("season").alias("last_season"),
     )
 
 
