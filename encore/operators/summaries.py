@@ -121,53 +121,40 @@ def _ticket_rows(tickets: DataFrame, cutoff: int, key: str) -> DataFrame:
     )
 
 
-REDUCTION_KEYS = ("season", "location", "set_no", "season_start_year")
-
-
-def ticket_reduction(tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF, key: str = "account_id") -> DataFrame:
-    """Tickets kept by the cutoff (null accounts left out), reduced to one row
-    per (account, season, location, set_no) with additive partial measures.
-
-    Every ticket summary is derived from this one reduction, so a job that
-    needs several of them scans and shuffles the tickets once (Spark reuses
-    the identical exchange).  The grouping key is finer than the account, so
-    a very active account is spread over many groups, and the aggregation
-    combines rows map-side before the shuffle.
-    """
-    rows = _ticket_rows(tickets, cutoff, key)
-    return rows.groupBy(key, *REDUCTION_KEYS).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("no_seats").alias("_seat_sum"),
-        F.count("no_seats").alias("_seat_rows"),
-        F.max("price_level_number").alias("_max_price"),
-        F.max("is_multiple_ticket").alias("_any_multiple"),
-        F.sum("is_multiple_ticket").alias("_multiple_rows"),
-    )
-
-
-def reduced_ticket_measures(approximate_distinct: bool = False, rsd: float = 0.02) -> list[Column]:
-    """The ten ticket measures over rows of :func:`ticket_reduction`.
-
-    Counts and sums add the partial measures; the distinct counts count
-    distinct values among the reduced rows, which hold the same values as
-    the tickets.  With ``approximate_distinct`` they use HyperLogLog++
-    sketches (relative standard deviation ``rsd``).
+def ticket_measures(
+    approximate_distinct: bool = False,
+    rsd: float = 0.02,
+    once: Column | None = None,
+) -> list[Column]:
+    """The ten ticket-history aggregates over rows carrying ticket fields.
+
+    With ``approximate_distinct`` the three distinct counts use HyperLogLog++
+    sketches (relative standard deviation ``rsd``) instead of exact distinct
+    aggregation; all other measures stay exact.  ``once`` marks the rows to
+    count when a ticket may appear on several rows (after a fan-out join):
+    counts and sums only add marked rows, while distinct counts and maxima
+    are not changed by repeats.
     """
 
     def distinct(col: str) -> Column:
-        return F.approx_count_distinct(col, rsd) if approximate_distinct else F.count_distinct(col)
+        if approximate_distinct:
+            return F.approx_count_distinct(col, rsd)
+        return F.count_distinct(col)
+
+    def counted(c: Column) -> Column:
+        return c if once is None else F.when(once, c)
 
     return [
-        F.sum("_rows").cast("bigint").alias("total_ticket_orders"),
-        F.coalesce(F.sum("_seat_sum"), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
-        F.try_divide(F.sum("_seat_sum").cast("double"), F.sum("_seat_rows")).alias("avg_seats_per_order"),
-        distinct("season").cast("bigint").alias("ticket_season_count"),
-        distinct("location").cast("bigint").alias("locations_visited"),
-        distinct("set_no").cast("bigint").alias("sets_attended"),
+        F.count(counted(F.lit(1))).alias("total_ticket_orders"),
+        F.coalesce(F.sum(counted(F.col("no_seats"))), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
+        F.avg(counted(F.col("no_seats"))).alias("avg_seats_per_order"),
+        distinct("season").alias("ticket_season_count"),
+        distinct("location").alias("locations_visited"),
+        distinct("set_no").alias("sets_attended"),
         F.max("season_start_year").alias("last_ticket_season"),
-        F.max("_max_price").alias("max_price_level"),
-        F.max("_any_multiple").alias("any_multiple_tickets"),
-        (F.sum("_multiple_rows") / F.sum("_rows")).alias("share_multiple_tickets"),
+        F.max("price_level_number").alias("max_price_level"),
+        F.max("is_multiple_ticket").alias("any_multiple_tickets"),
+        F.avg(counted(F.col("is_multiple_ticket"))).alias("share_multiple_tickets"),
     ]
 
 
@@ -179,10 +166,12 @@ def ticket_summary(
 ) -> DataFrame:
     """Ten ticket-history measures per account over rows kept by the cutoff.
 
-    Null accounts are left out; repeated rows count each time.
+    Null accounts are left out; repeated rows count each time.  One
+    aggregation: rows are combined map-side per account (and per distinct
+    value for the distinct counts) before the shuffle.
     """
-    reduced = ticket_reduction(tickets, cutoff, key)
-    return reduced.groupBy(key).agg(*reduced_ticket_measures(approximate_distinct))
+    rows = _ticket_rows(tickets, cutoff, key)
+    return rows.groupBy(key).agg(*ticket_measures(approximate_distinct))
 
 
 def ticket_summary_by_cutoff(
@@ -195,28 +184,46 @@ def ticket_summary_by_cutoff(
 
     A row with start year y is kept by every cutoff above y, and a row with
     an unknown year by all of them.  Instead of copying each ticket once per
-    cutoff, the ticket reduction (:func:`ticket_reduction`) is summarised:
+    cutoff, the tickets are aggregated once, with four grouping sets:
 
-    * per (account, start year): rows, seat sum and count, maxima and flag
-      sum, which add up over the years a cutoff keeps;
-    * per (account, season), (account, location) and (account, set_no): the
-      earliest start year (unknown counts as earliest), since a value is
-      counted at a cutoff exactly when its earliest row is kept.
+    * (account, start year): rows, seat sum and count, maxima and flag sum,
+      which add up over the years a cutoff keeps;
+    * (account, season), (account, location), (account, set_no): the
+      earliest start year of the value (unknown counts as earliest), since a
+      value is counted at a cutoff exactly when its earliest row is kept.
 
-    Only these reduced rows are tagged with the cutoffs that keep them and
+    Only these grouped rows are tagged with the cutoffs that keep them and
     summed per (cutoff, account).
     """
     cutoffs = sorted(cutoffs)
-    rows = ticket_reduction(tickets, max(cutoffs), key)
+    rows = _ticket_rows(tickets, max(cutoffs), key)
     year = F.col("season_start_year")
+    grouped = rows.groupingSets(
+        [[key, "season_start_year"], [key, "season"], [key, "location"], [key, "set_no"]],
+        key,
+        "season_start_year",
+        "season",
+        "location",
+        "set_no",
+    ).agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("no_seats").alias("_seat_sum"),
+        F.count("no_seats").alias("_seat_rows"),
+        F.max("price_level_number").alias("_max_price"),
+        F.max("is_multiple_ticket").alias("_any_multiple"),
+        F.sum("is_multiple_ticket").alias("_multiple_rows"),
+        F.count_if(year.isNull()).alias("_unknown_years"),
+        F.min(year).alias("_min_year"),
+    )
+    # grouping_id bits, high to low: key, season_start_year, season, location, set_no
+    # (a set bit means the column is not in the grouping set).
+    set_ids = {"year": 0b00111, "season": 0b01011, "location": 0b01101, "set_no": 0b01110}
 
     def kept_by(first_year: Column) -> Column:
         return F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: first_year.isNull() | (first_year < c))
 
-    by_year = rows.groupBy(key, "season_start_year").agg(
-        *[F.sum(c).alias(c) for c in ("_rows", "_seat_sum", "_seat_rows", "_multiple_rows")],
-        *[F.max(c).alias(c) for c in ("_max_price", "_any_multiple")],
-    )
+    by_year = grouped.where(F.col("_set") == set_ids["year"])
     measures = (
         by_year.select(F.explode(kept_by(year)).alias("cutoff"), *by_year.columns)
         .groupBy("cutoff", key)
@@ -230,21 +237,18 @@ def ticket_summary_by_cutoff(
             (F.sum("_multiple_rows") / F.sum("_rows")).alias("share_multiple_tickets"),
         )
     )
-
-    def first_years(col: str, name: str) -> DataFrame:
-        firsts = (
-            rows.where(F.col(col).isNotNull())
-            .groupBy(key, col)
-            .agg(F.when(F.count_if(year.isNull()) > 0, F.lit(None)).otherwise(F.min(year)).alias("_first"))
-        )
-        return firsts.select(key, F.lit(name).alias("_measure"), F.explode(kept_by(F.col("_first"))).alias("cutoff"))
-
     distinct_names = {"season": "ticket_season_count", "location": "locations_visited", "set_no": "sets_attended"}
-    firsts = first_years("season", "ticket_season_count")
-    for col in ("location", "set_no"):
-        firsts = firsts.unionByName(first_years(col, distinct_names[col]))
+    present = F.lit(False)
+    for c in distinct_names:
+        present = F.when(F.col("_set") == set_ids[c], F.col(c).isNotNull()).otherwise(present)
+    values = grouped.where(present)
+    first_year = F.when(F.col("_unknown_years") > 0, F.lit(None)).otherwise(F.col("_min_year"))
+    measure = F.when(F.col("_set") == set_ids["season"], F.lit("ticket_season_count")).when(
+        F.col("_set") == set_ids["location"], F.lit("locations_visited")
+    ).otherwise(F.lit("sets_attended"))
     counts = (
-        firsts.groupBy("cutoff", key)
+        values.select(key, measure.alias("_measure"), F.explode(kept_by(first_year)).alias("cutoff"))
+        .groupBy("cutoff", key)
         .pivot("_measure", list(distinct_names.values()))
         .agg(F.count(F.lit(1)))
     )
@@ -319,30 +323,35 @@ def concert_summary(
     many distinct concerts, performers and programmes, and the known share.
 
     The denominator of the share is the number of joined rows, so a ticket
-    matching two catalogue rows counts twice.  The catalogue is matched to the
-    ticket reduction (one row per account and catalogue key, weighted by its
-    ticket count) rather than to every ticket.
+    matching two catalogue rows counts twice.
     """
-    reduced = ticket_reduction(tickets, cutoff, key).select(key, *CATALOG_KEYS, "_rows")
-    joined = join_catalog(reduced, concerts)
-    summary = joined.groupBy(key).agg(
-        F.sum("_rows").alias("_joined_rows"),
-        F.coalesce(F.sum(F.when(F.col("concert_name").isNotNull(), F.col("_rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("known_concert_orders"),
+    kept = tickets_before_cutoff(tickets.where(F.col(key).isNotNull()), cutoff).select(key, *CATALOG_KEYS)
+    return _concert_measures(join_catalog(kept, concerts).groupBy(key), key)
+
+
+def _concert_aggregates() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("_joined_rows"),
+        F.count("concert_name").alias("known_concert_orders"),
         F.count_distinct("concert_name").alias("unique_concert_names"),
         F.count_distinct("who").alias("unique_performers"),
         F.count_distinct("what").alias("unique_programs"),
-    )
-    return summary.select(
-        key,
-        "known_concert_orders",
-        "unique_concert_names",
-        "unique_performers",
-        "unique_programs",
+    ]
+
+
+def _concert_columns() -> list[Column]:
+    return [
+        F.col("known_concert_orders"),
+        F.col("unique_concert_names"),
+        F.col("unique_performers"),
+        F.col("unique_programs"),
         safe_ratio("known_concert_orders", "_joined_rows").alias("share_known_concerts"),
         positive_flag("known_concert_orders").alias("has_concert_metadata"),
-    )
+    ]
+
+
+def _concert_measures(grouped, key: str) -> DataFrame:
+    return grouped.agg(*_concert_aggregates()).select(key, *_concert_columns())
 
 
 def ticket_history(
@@ -352,49 +361,18 @@ def ticket_history(
     key: str = "account_id",
 ) -> DataFrame:
     """The ten ticket measures and the six concert measures per account, from
-    one scan and one reduction of the tickets.
+    one scan and one aggregation of the tickets.
 
-    The ticket reduction is matched to the catalogue once.  A reduced row
-    that matches several catalogue rows fans out; the concert measures count
-    every joined row, while the additive ticket measures only count the one
-    row marked primary, so they equal :func:`ticket_summary`.  Distinct
-    counts and maxima are not changed by repeated rows.
+    Each kept ticket is matched to the catalogue once.  A ticket that matches
+    several catalogue rows fans out; the concert measures count every joined
+    row, while the ticket counts and sums only count the one row marked
+    primary, so they equal :func:`ticket_summary`.  Distinct counts and
+    maxima are not changed by repeated rows.
     """
-    reduced = ticket_reduction(tickets, cutoff, key)
-    joined = join_catalog(reduced, concerts, mark_primary=True)
-
-    def once(col: str) -> Column:
-        return F.when(F.col("_primary"), F.col(col))
-
-    history = joined.groupBy(key).agg(
-        F.sum(once("_rows")).cast("bigint").alias("total_ticket_orders"),
-        F.coalesce(F.sum(once("_seat_sum")), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
-        F.try_divide(F.sum(once("_seat_sum")).cast("double"), F.sum(once("_seat_rows"))).alias("avg_seats_per_order"),
-        F.count_distinct("season").alias("ticket_season_count"),
-        F.count_distinct("location").alias("locations_visited"),
-        F.count_distinct("set_no").alias("sets_attended"),
-        F.max("season_start_year").alias("last_ticket_season"),
-        F.max("_max_price").alias("max_price_level"),
-        F.max("_any_multiple").alias("any_multiple_tickets"),
-        (F.sum(once("_multiple_rows")) / F.sum(once("_rows"))).alias("share_multiple_tickets"),
-        F.sum("_rows").alias("_joined_rows"),
-        F.coalesce(F.sum(F.when(F.col("concert_name").isNotNull(), F.col("_rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("known_concert_orders"),
-        F.count_distinct("concert_name").alias("unique_concert_names"),
-        F.count_distinct("who").alias("unique_performers"),
-        F.count_distinct("what").alias("unique_programs"),
-    )
-    return history.select(
-        key,
-        *TICKET_MEASURES,
-        "known_concert_orders",
-        "unique_concert_names",
-        "unique_performers",
-        "unique_programs",
-        safe_ratio("known_concert_orders", "_joined_rows").alias("share_known_concerts"),
-        positive_flag("known_concert_orders").alias("has_concert_metadata"),
-    )
+    rows = _ticket_rows(tickets, cutoff, key)
+    joined = join_catalog(rows, concerts, mark_primary=True)
+    history = joined.groupBy(key).agg(*ticket_measures(once=F.col("_primary")), *_concert_aggregates())
+    return history.select(key, *TICKET_MEASURES, *_concert_columns())
 
 
 ZIP_ATTRIBUTES = (

@@ -68,3 +68,4 @@ def broadcast_if_small(
     at run time from measured sizes).
     """
     return F.broadcast(df) if has_at_most(df if bounded_by is None else bounded_by, max_rows) else df
+
