@@ -23,7 +23,7 @@ from encore.functions.columns import (
     season_start_year,
     yes_flag,
 )
-from encore.session import broadcast_if_small
+from encore.session import broadcast_if_small, spread
 
 # Ticket seasons starting in this year or later are the label season and
 # after; they are excluded from ticket history.
@@ -109,7 +109,8 @@ def tickets_before_cutoff(tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> D
 
 def _ticket_rows(tickets: DataFrame, cutoff: int, key: str) -> DataFrame:
     year = season_start_year("season")
-    return tickets.where(F.col(key).isNotNull() & before_cutoff(year, cutoff)).select(
+    needed = spread(tickets.select(key, "no_seats", "season", "location", "set_no", "price_level", "multiple_tickets"))
+    return needed.where(F.col(key).isNotNull() & before_cutoff(year, cutoff)).select(
         key,
         "no_seats",
         "season",
@@ -325,7 +326,7 @@ def concert_summary(
     The denominator of the share is the number of joined rows, so a ticket
     matching two catalogue rows counts twice.
     """
-    kept = tickets_before_cutoff(tickets.where(F.col(key).isNotNull()), cutoff).select(key, *CATALOG_KEYS)
+    kept = tickets_before_cutoff(spread(tickets.select(key, *CATALOG_KEYS)).where(F.col(key).isNotNull()), cutoff)
     return _concert_measures(join_catalog(kept, concerts).groupBy(key), key)
 
 
