@@ -69,18 +69,3 @@ def broadcast_if_small(
     """
     return F.broadcast(df) if has_at_most(df if bounded_by is None else bounded_by, max_rows) else df
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer partitions than
-    the default parallelism (for example a large file written as one row
-    group, or an unsplittable compressed file).
-
-    Inputs that already have enough partitions are returned unchanged, so
-    on large inputs this adds nothing.  Otherwise the (already projected)
-    rows are hash-partitioned on all their columns: deterministic under task
-    retries without a sort, and even unless most rows are exact copies.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])

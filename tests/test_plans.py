@@ -33,14 +33,3 @@ def test_ticket_scan_reads_only_needed_columns(tables):
     first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("HashAggregate" in line for line in lines[first_exchange + 1 :])
 
-
-def test_spread_only_under_partitioned_inputs(spark):
-    from encore.session import spread
-
-    target = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=target + 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1).selectExpr("id", "id % 7 AS k")
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == target
-    assert sorted(tuple(r) for r in spread_out.collect()) == sorted(tuple(r) for r in narrow.collect())
