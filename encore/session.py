@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,36 +11,29 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for the cluster, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for intermediate results that all executors share.
 
-    Taken from the running context or ``spark.checkpoint.dir``; the library
-    never invents one.
+    It is the one that the context or ``spark.checkpoint.dir`` names, else a
+    folder in the warehouse, which a cluster shares as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder configured the rows are written there
-    (``DataFrame.checkpoint``), so later reads survive lost executors without
-    recomputing the plan.  Without one the rows are persisted in memory and on
-    disk, and lost blocks are recomputed from lineage.
+    The rows are written to the shared checkpoint folder, so later reads
+    survive lost executors.  With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the files
+    once nothing refers to them.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
