@@ -50,40 +50,39 @@ class QueryBlock:
         n = len(self.ids)
         best_id, best = np.full((n, self.k), np.iinfo(np.int64).max), np.full((n, self.k), -np.inf)
         for ids, vectors in batches:
-            rows, cols = self._survivors(vectors, best[:, -1])
-            if not len(rows):
+            queries, candidates = self._survivors(vectors, best[:, -1])
+            if not len(queries):
                 continue
-            queries, candidates = np.unique(rows), np.unique(cols)
             score = self.vectors[queries] @ vectors[candidates].T
             score[self.ids[queries][:, None] == ids[candidates]] = -np.inf
-            all_scores = np.concatenate([best[queries], score], 1)
-            all_ids = np.concatenate([best_id[queries], np.broadcast_to(ids[candidates], score.shape)], 1)
-            order = np.lexsort((all_ids, -all_scores), axis=1)[:, : self.k]
-            best[queries] = np.take_along_axis(all_scores, order, 1)
-            best_id[queries] = np.take_along_axis(all_ids, order, 1)
+            cut = best[queries, -1]
+            if len(candidates) > self.k and np.isneginf(cut).any():
+                cut = np.maximum(cut, np.partition(score, -self.k, axis=1)[:, -self.k])
+            row, col = np.nonzero((score >= cut[:, None]) & (score > -np.inf))
+            # What the queries had and what is new, best first, k for each.
+            row = np.concatenate([np.repeat(np.arange(len(queries)), self.k), row])
+            value = np.concatenate([best[queries].ravel(), score[row[len(queries) * self.k :], col]])
+            match = np.concatenate([best_id[queries].ravel(), ids[candidates][col]])
+            order = np.lexsort((match, -value, row))
+            first = np.searchsorted(row[order], np.arange(len(queries)))
+            order = order[first[:, None] + np.arange(self.k)]
+            best[queries], best_id[queries] = value[order], match[order]
         return best_id, best
 
     def _survivors(self, vectors: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and candidate that may still reach the query's k-th
-        best: |q - c|^2 is at most |q|^2 + |c|^2 - 2 * least."""
+        """Queries and candidates of which some pair may still reach the
+        query's k-th best: |q - c|^2 is at most |q|^2 + |c|^2 - 2 * least."""
         norms = (vectors**2).sum(axis=1)
-        rows = cols = None
+        rows, cols = np.arange(len(self.ids)), np.arange(len(vectors))
         for segments, mine in zip(self.levels, self.summaries):
-            theirs = _summary(vectors, segments)
-            if rows is None:
-                # Whole blocks: squared distances of the summaries by one product.
-                bound = (mine**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * mine @ theirs.T
-                most = self.norms[:, None] + norms - 2 * least[:, None]
-                rows, cols = np.nonzero(bound <= most + 1e-9 * (self.norms[:, None] + norms) + 1e-6)
-            else:
-                keep = [np.zeros(0, bool)]
-                for r, c in zip(np.array_split(rows, len(rows) // 65536 + 1), np.array_split(cols, len(rows) // 65536 + 1)):
-                    size = self.norms[r] + norms[c]
-                    keep.append(((mine[r] - theirs[c]) ** 2).sum(axis=1) <= size - 2 * least[r] + 1e-9 * size + 1e-6)
-                keep = np.concatenate(keep)
-                rows, cols = rows[keep], cols[keep]
-        if rows is None:
-            rows, cols = (x.ravel() for x in np.indices((len(self.ids), len(vectors))))
+            if not len(rows):
+                break
+            mine, theirs = mine[rows], _summary(vectors[cols], segments)
+            # The squared distance of the summaries, with room for rounding.
+            size = self.norms[rows][:, None] + norms[cols]
+            bound = (mine**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * mine @ theirs.T
+            alive = bound <= (1 + 1e-9) * size - 2 * least[rows][:, None] + 1e-6
+            rows, cols = rows[alive.any(axis=1)], cols[alive.any(axis=0)]
         return rows, cols
 
 
