@@ -15,7 +15,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ _CHUNK = re.compile(" *[^ ]+| +")
 _NONE = np.int64(1 << 40)
 
 # Words whose pieces a task remembers, and the longest word it remembers.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 KEPT_LENGTH = 64
 
 
@@ -92,11 +91,11 @@ class PieceVocabulary:
             if len(p) == 1:
                 self.char[ord(p)] = i
         self._slots(pairs)
-        self.surface = [b"" if i in self.hidden else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
+        self.surface = np.array([b"" if i in self.hidden else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)], object)
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
-        self.number = [str(i) for i in range(n)]
-        self._known: dict[str, tuple[int, ...]] = {}
+        self.number = np.array([str(i) for i in range(n)], object)
+        self._known: dict[str, bytes] = {}
         self._ready = True
 
     def _slots(self, pairs: dict[int, int]) -> None:
@@ -134,13 +133,14 @@ class PieceVocabulary:
             more = more[(at != keys[more]) & (at >= 0)]
         return out
 
-    def _encode_words(self, items: list[str]) -> list[list[int]]:
-        """The ids of each word, given with its leading space marks."""
+    def _encode_words(self, items: list[str]) -> list[bytes]:
+        """The ids of each word, given with its leading space marks, as the
+        bytes of 32-bit numbers."""
         if not items:
             return []
         lengths = np.fromiter(map(len, items), np.int64, len(items))
         sym = self.char[np.frombuffer("".join(items).encode("utf-32-le"), np.uint32)]
-        word = np.repeat(np.arange(len(items)), lengths)
+        word = np.repeat(np.arange(len(items), dtype=np.int32), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         ordered: dict[int, list[int]] = {}
         rank = np.append(self.rank, _NONE)
@@ -153,51 +153,49 @@ class PieceVocabulary:
             return out
 
         made = joined(sym, word, np.arange(len(sym)))
+        r = rank[made]
         while len(sym):
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(sym)))
-            r = rank[made]
             best = np.minimum.reduceat(r, starts)
             # Words with equally ranked pairs of different kinds: one merge at a time.
             for k in np.flatnonzero(self.shared_rank[np.minimum(best, len(self.shared_rank) - 1)]):
                 ordered[int(word[starts[k]])] = self._merge_in_order(sym[starts[k] : starts[k] + sizes[k]].tolist())
                 best[k] = _NONE
-            stay = np.repeat(best < _NONE, sizes)
+            best = np.repeat(best, sizes)
+            stay = best < _NONE
             if not stay.all():
                 out = ~stay
                 done.append((word[out], sym[out]))
-                sym, word, made, r = sym[stay], word[stay], made[stay], r[stay]
-                sizes, best = sizes[best < _NONE], best[best < _NONE]
+                sym, word, made, r, best = sym[stay], word[stay], made[stay], r[stay], best[stay]
                 if not len(sym):
                     break
-            at = np.flatnonzero(r == np.repeat(best, sizes))
+            at = np.flatnonzero(r == best)
             # Of neighbouring occurrences every second one, from the left.
             new = np.append(True, np.diff(at) > 1)
-            run = np.flatnonzero(new)
-            at = at[(np.arange(len(at)) - run[np.cumsum(new) - 1]) % 2 == 0]
-            single = self.alone[made[at]]
-            at = at[~single | np.append(True, word[at[1:]] != word[at[:-1]])]
+            if not new.all():
+                run = np.flatnonzero(new)
+                at = at[(np.arange(len(at)) - run[np.cumsum(new) - 1]) % 2 == 0]
+            at = at[~self.alone[made[at]] | np.append(True, word[at[1:]] != word[at[:-1]])]
             sym[at] = made[at]
             keep = np.ones(len(sym), bool)
             keep[at + 1] = False
-            moved = np.cumsum(keep)[at] - 1
-            sym, word, made = sym[keep], word[keep], made[keep]
-            fresh = np.zeros(len(sym), bool)
-            fresh[moved] = True
-            fresh[moved[moved > 0] - 1] = True
-            fresh = np.flatnonzero(fresh)
+            moved = at - np.arange(len(at))
+            sym, word, made, r = sym[keep], word[keep], made[keep], r[keep]
+            fresh = np.union1d(moved, moved[moved > 0] - 1) if len(moved) < len(sym) // 50 else np.flatnonzero(np.bincount(np.concatenate([moved, moved[moved > 0] - 1]), minlength=len(sym)))
             made[fresh] = joined(sym, word, fresh)
-        result: list[list[int]] = [[] for _ in items]
-        if done:
-            words, symbols = np.concatenate([w for w, _ in done]), np.concatenate([s for _, s in done])
-            order = np.argsort(words, kind="stable")
-            words, symbols = words[order], symbols[order].tolist()
-            cuts = np.searchsorted(words, np.arange(len(items) + 1)).tolist()
-            result = [symbols[a:b] for a, b in zip(cuts, cuts[1:])]
-        for k, symbols in ordered.items():
-            result[k] = symbols
-        n = len(self.pieces)
-        return [self._spelled(ids) if max(ids, default=0) >= n else ids for ids in result]
+            r[fresh] = rank[made[fresh]]
+        words, symbols = (np.concatenate([np.zeros(0, np.int32), *x]) for x in zip(*done)) if done else (np.zeros(0, np.int32),) * 2
+        order = np.argsort(words, kind="stable")
+        words, symbols = words[order], symbols[order].astype(np.int32)
+        cuts = (4 * np.searchsorted(words, np.arange(len(items) + 1))).tolist()
+        flat = symbols.tobytes()
+        result = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+        for k in np.unique(words[symbols >= len(self.pieces)]).tolist():
+            ordered.setdefault(k, np.frombuffer(result[k], np.int32).tolist())
+        for k, some in ordered.items():
+            result[k] = np.array(self._spelled(some), np.int32).tobytes()
+        return result
 
     def _spelled(self, symbols: list[int]) -> list[int]:
         """Ids for symbols, with bytes for characters without a piece."""
@@ -236,7 +234,7 @@ class PieceVocabulary:
                 offer(before[a], a, make(before[a], a))
         return [s for s, g in zip(sym, gone) if not g]
 
-    def encode(self, items: list[str]) -> list[list[int]]:
+    def encode(self, items: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         self._prepare()
         cut = []
@@ -248,22 +246,23 @@ class PieceVocabulary:
             self._known.clear()
         met = self._known
         new = sorted(set().union(*cut).difference(met), key=len)
-        met.update(zip(new, map(tuple, self._encode_words([SPACE + w.replace(" ", SPACE) for w in new]))))
-        out = [list(chain.from_iterable(map(met.__getitem__, words))) for words in cut]
+        met.update(zip(new, self._encode_words([SPACE + w.replace(" ", SPACE) for w in new])))
+        out = [np.frombuffer(b"".join(map(met.__getitem__, words)), np.int32) for words in cut]
         for w in reversed(new):
             if len(w) <= KEPT_LENGTH:
                 break
             del met[w]
         return out
 
-    def decode(self, items: list[list[int]]) -> list[str]:
+    def decode(self, items: list[np.ndarray]) -> list[str]:
         """The text of each list of ids; a byte that is no part of a
         character becomes U+FFFD."""
         self._prepare()
         out = []
         for ids in items:
-            text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace-each-byte")
-            out.append(text[1:] if text[:1] == " " and ids and self.surface[ids[0]][:1] == b" " else text)
+            text = b"".join(self.surface[ids].tolist()).decode("utf-8", "replace-each-byte")
+            # The space that encoding puts before a text.
+            out.append(text[1:] if len(ids) and self.surface[ids[0]][:1] == b" " else text)
         return out
 
 
@@ -298,7 +297,7 @@ def decode(docs: DataFrame, vocabulary: PieceVocabulary, *, ids: str = "piece_id
         for batch in batches:
             for a in range(0, batch.num_rows, 200):
                 part = batch.slice(a, 200)
-                found = shared.value.decode([i or [] for i in part.column(part.schema.get_field_index(ids)).to_pylist()])
+                found = shared.value.decode([np.array(i or [], np.int32) for i in part.column(part.schema.get_field_index(ids)).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], names=[*part.schema.names, text])
 
     source = docs.select(*kept)
@@ -320,8 +319,8 @@ def digest(docs: DataFrame, vocabulary: PieceVocabulary, *, id: str = "doc_id",
             every, out = texts(batch, "text"), []
             for a, b in portions(every):
                 ids = shared.value.encode([t.decode("utf-8", "replace") for t in every[a:b]])
-                name = shared.value.number.__getitem__
-                out += [(len(i), sha(",".join(map(name, i)).encode()), sha(t.encode())) for i, t in zip(ids, shared.value.decode(ids))]
+                name = shared.value.number
+                out += [(len(i), sha(",".join(name[i].tolist()).encode()), sha(t.encode())) for i, t in zip(ids, shared.value.decode(ids))]
             columns = list(zip(*out)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], names=[id, "n_tokens", "ids_sha256", "decoded_sha256"])
 
