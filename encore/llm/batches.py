@@ -62,9 +62,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def word_hashes(packed: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word of ``words``."""
-    if len(starts) < 2:
-        return np.zeros(0, np.uint64)
     lengths = np.diff(starts)
-    place = np.arange(len(packed)) - np.repeat(starts[:-1], lengths)
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64))
-    return mixed(np.add.reduceat((packed + np.uint64(1)) * powers[place], starts[:-1]))
+    powers = np.multiply.accumulate(np.full(int(lengths.max(initial=0)), 0x9E3779B97F4A7C15, np.uint64))
+    out = [np.zeros(0, np.uint64)]
+    for a in range(0, len(lengths), 50_000):  # small blocks: each byte takes several numbers
+        size, begin = lengths[a : a + 50_000], starts[:-1][a : a + 50_000]
+        place = np.arange(begin[0], begin[-1] + size[-1]) - np.repeat(begin, size)
+        out.append(np.add.reduceat((packed[begin[0] : begin[-1] + size[-1]] + np.uint64(1)) * powers[place], begin - begin[0]))
+    return mixed(np.concatenate(out))

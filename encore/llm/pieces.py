@@ -28,7 +28,7 @@ _CHUNK = re.compile(" *[^ ]+| +")
 _NONE = np.int64(1 << 40)
 
 # Words whose pieces a task remembers, and the longest word it remembers.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 KEPT_LENGTH = 64
 
 
@@ -234,6 +234,10 @@ class PieceVocabulary:
                 offer(before[a], a, make(before[a], a))
         return [s for s, g in zip(sym, gone) if not g]
 
+    def forget(self) -> None:
+        """Frees the memory of the known words."""
+        self._known = {}
+
     def encode(self, items: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         self._prepare()
@@ -282,6 +286,7 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, *, text: str = "text",
                 found = shared.value.encode([t.decode("utf-8", "replace") for t in every[a:b]])
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int32()))], names=[*part.schema.names, ids])
+        shared.value.forget()
 
     source = docs.select(*kept)
     return source.mapInArrow(run, source.withColumn(ids, F.array().cast("array<int>")).schema)
@@ -323,6 +328,7 @@ def digest(docs: DataFrame, vocabulary: PieceVocabulary, *, id: str = "doc_id",
                 out += [(len(i), sha(",".join(name[i].tolist()).encode()), sha(t.encode())) for i, t in zip(ids, shared.value.decode(ids))]
             columns = list(zip(*out)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], names=[id, "n_tokens", "ids_sha256", "decoded_sha256"])
+        shared.value.forget()
 
     source = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from encore.llm.batches import mixed, portions, texts, word_hashes, words
 
 # Text whose windows one bucket gets, on average.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 2 << 20
 _PORTION_BYTES = 2 << 20
 _WORD = re.compile(rb"[^ \t-\r]+")
 _PACKED = "bucket int, strings int, places int, size int, packed binary"
@@ -172,11 +172,26 @@ def repeated_ranges(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                     kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "strings", "places", "size", "packed"])
 
-    def search(table: pa.Table) -> pa.Table:
-        return pa.table(dict(zip(("id", "first", "last"), _repeats(table, window))))
+    parts = buckets // 4 + 1
 
-    found = source.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(search, "id bigint, first bigint, last bigint")
-    return found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")).withColumnRenamed("id", id)
+    def search(table: pa.Table) -> pa.Table:
+        """Packs what a bucket finds by the part that its document belongs to."""
+        found = np.stack(_repeats(table, window))
+        part = (mixed(found[0].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        numbers, firsts = np.unique(part[order], return_index=True)
+        packed = [np.ascontiguousarray(x).tobytes() for x in np.split(found[:, order], firsts[1:], axis=1)][: len(numbers)]
+        return pa.table({"part": numbers, "ranges": pa.array(packed, pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        """One row for each document of a part."""
+        doc, first, last = _merged(*np.concatenate([np.frombuffer(x, np.int64).reshape(3, -1) for x in table["ranges"].to_pylist()], axis=1))
+        new = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+        ranges = pa.StructArray.from_arrays([pa.array(first), pa.array(last)], ["first", "last"])
+        return pa.table({id: doc[new], "ranges": pa.ListArray.from_arrays(np.append(new, len(doc)).astype(np.int32), ranges)})
+
+    found = source.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(search, "part bigint, ranges binary")
+    return found.groupBy("part").applyInArrow(gather, f"`{id}` bigint, ranges array<struct<first:bigint,last:bigint>>")
 
 
 def _without(text: bytes, ranges: list[dict]) -> tuple[bytes, int]:
