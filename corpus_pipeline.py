@@ -34,8 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds the piece ids of each text and the text decoded from them."""
-    vocabulary = pieces.PieceVocabulary()
-    return pieces.decode(pieces.encode(docs, vocabulary), vocabulary, text="decoded_text")
+    return pieces.encode(docs, pieces.PieceVocabulary(), decoded="decoded_text")
 
 
 STAGES = [

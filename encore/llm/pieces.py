@@ -270,13 +270,14 @@ class PieceVocabulary:
         return out
 
 
-def encode(docs: DataFrame, vocabulary: PieceVocabulary, *, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``docs`` with a column ``ids`` that holds the piece ids of each text.
+def encode(docs: DataFrame, vocabulary: PieceVocabulary, *, text: str = "text", ids: str = "piece_ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with a column ``ids`` that holds the piece ids of each text
+    and, if ``decoded`` names one, a column with the text decoded from them.
 
-    A null or empty text has none.  An existing column of that name is
-    replaced; all others come back as they are.
+    A null or empty text has no ids and decodes to an empty text.  Existing
+    columns with those names are replaced; all others come back as they are.
     """
-    kept = [c for c in docs.columns if c != ids]
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,12 +285,13 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, *, text: str = "text",
             every = texts(batch, text)
             for a, b in portions(every):
                 found = shared.value.encode([t.decode("utf-8", "replace") for t in every[a:b]])
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int32()))], names=[*part.schema.names, ids])
+                part, again = batch.slice(a, b - a), [pa.array(shared.value.decode(found), pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int32())), *again], names=[*kept, ids, *([decoded] if decoded else [])])
         shared.value.forget()
 
     source = docs.select(*kept)
-    return source.mapInArrow(run, source.withColumn(ids, F.array().cast("array<int>")).schema)
+    added = {ids: F.array().cast("array<int>")} | ({decoded: F.lit("").cast("string")} if decoded else {})
+    return source.mapInArrow(run, source.withColumns(added).schema)
 
 
 def decode(docs: DataFrame, vocabulary: PieceVocabulary, *, ids: str = "piece_ids", text: str = "text") -> DataFrame:
