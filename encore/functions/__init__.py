@@ -5,7 +5,6 @@ from encore.functions.columns import (
     booleans_to_int,
     clean_zip,
     first_present,
-    is_blank_token,
     match_flag,
     null_if_nan,
     null_if_token,
@@ -23,7 +22,6 @@ __all__ = [
     "booleans_to_int",
     "clean_zip",
     "first_present",
-    "is_blank_token",
     "match_flag",
     "null_if_nan",
     "null_if_token",

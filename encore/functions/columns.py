@@ -32,12 +32,6 @@ def null_if_token(c: Column | str, tokens=NULL_TOKENS) -> Column:
     return F.when(c.isin(list(tokens)), F.lit(None)).otherwise(c)
 
 
-def is_blank_token(c: Column | str, tokens=NULL_TOKENS) -> Column:
-    """True where the text is null or one of the missing-value tokens."""
-    c = _col(c)
-    return c.isNull() | c.isin(list(tokens))
-
-
 def null_if_nan(c: Column | str) -> Column:
     """Null where a floating-point value is NaN."""
     c = _col(c)
@@ -48,10 +42,12 @@ def parse_number(c: Column | str) -> Column:
     """Lenient decimal parse of text: '2.0' -> 2.0, ' 3' -> 3.0.
 
     Anything that is not a plain decimal number ('GA', '9d', 'Comp', '',
-    'inf', 'NaN', null) becomes null instead of raising.
+    'inf', 'NaN', null) and any number too large for a double becomes null
+    instead of raising.
     """
     c = _col(c).cast("string")
-    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
+    number = F.trim(c).try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -33,10 +33,7 @@ INPUTS = ("train", "accounts", "subscriptions", "tickets", "concerts", "zipcodes
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for job output under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output location")
-    return os.path.join(base, f"encore-{name}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_dir(spark), f"encore-{name}-{uuid.uuid4().hex}")
 
 
 def tables(spark: SparkSession, tables_dir: str, names=INPUTS) -> dict[str, DataFrame]:
@@ -47,7 +44,10 @@ def tables(spark: SparkSession, tables_dir: str, names=INPUTS) -> dict[str, Data
 
 
 def _ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, name), name)
+    """Write the typed table and return the written rows."""
+    target = os.path.join(work_dir(spark, "ingest"), f"{name}.parquet")
+    write_table(read_table(spark, table_path(tables_dir, name), name), target)
+    return spark.read.parquet(target)
 
 
 def ingest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def apply_fitted_shares(spark: SparkSession, tables_dir: str, shares_path: str |
     Without ``shares_path`` the table is fitted on the same rows and saved
     first, then read back and applied.
     """
-    rows = features.assembled_rows(tables(spark, tables_dir))
+    rows = materialize(features.assembled_rows(tables(spark, tables_dir)))
     if shares_path is None:
         shares_path = work_dir(spark, "value-shares")
         write_table(encoding.fit_value_shares(rows), shares_path)
@@ -241,18 +241,21 @@ def feature_table_without_label(spark: SparkSession, tables_dir: str) -> DataFra
     return features.feature_table(tables(spark, tables_dir), training=False)
 
 
-def basic_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def basic_feature_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Exploration job: donation and subscription columns, cleaned, not encoded.
 
-    Logs the null profile of the inputs and of the result and the first five
-    result rows, as the exploration it stands for did.
+    Writes to ``output`` the rows (``features``), the null profiles of the
+    inputs and of the rows (``input_null_profile``, ``null_profile``) and the
+    first five rows (``first_rows``), and returns the written rows.
     """
+    output = output or work_dir(spark, "basic-feature-table")
     t = tables(spark, tables_dir)
-    result = features.basic_feature_table(t)
-    if log.isEnabledFor(logging.INFO):
-        log.info("input nulls: %s", profile.null_profile(t).collect())
-        log.info("result nulls: %s", profile.column_nulls(result, "basic_feature_table").collect())
-        log.info("first rows: %s", profile.preview(result).collect())
+    write_table(profile.null_profile(t), os.path.join(output, "input_null_profile"))
+    target = os.path.join(output, "features")
+    write_table(features.basic_feature_table(t), target)
+    result = spark.read.parquet(target)
+    write_table(profile.column_nulls(result, "basic_feature_table"), os.path.join(output, "null_profile"))
+    write_table(profile.preview(result), os.path.join(output, "first_rows"))
     return result
 
 
@@ -347,8 +350,7 @@ def assign_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 _logistic_fit = modeling.fit_penalised_logistic_folds
 
 
-def _boosted_fit(train: DataFrame):
-    return modeling.boosted_trees().fit(modeling.with_vector(train))
+_boosted_fit = modeling.fit_boosted_trees
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -412,10 +414,7 @@ def boosted_model_dir(spark: SparkSession, folded: DataFrame) -> str:
     settings under the shared checkpoint folder: a stopped or repeated run
     on the same rows finds the folds already fitted and resumes."""
     settings = "-".join(f"{k}{v}" for k, v in sorted(modeling.BOOSTED_TREES.items()))
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass model_dir")
-    return os.path.join(base, f"encore-boosted-{modeling.fingerprint(folded)}-{hashlib.md5(settings.encode()).hexdigest()[:8]}")
+    return os.path.join(checkpoint_dir(spark), f"encore-boosted-{modeling.fingerprint(folded)}-{hashlib.md5(settings.encode()).hexdigest()[:8]}")
 
 
 def compare_models_on(spark: SparkSession, feature_path: str, output: str) -> DataFrame:
