@@ -35,10 +35,12 @@ def join_coverage_report(tables: dict[str, DataFrame], cutoff: int = DEFAULT_CUT
 
     kept = tickets.where(before_cutoff(year, cutoff))
     ticket_counts = tickets.agg(
-        F.count_if(F.col(KEY).isNull()).alias("no_id"),
-        F.count_if(year.isNull()).alias("no_year"),
-        F.count_if(~before_cutoff(year, cutoff)).alias("removed"),
+        F.count_if(F.col(KEY).isNull()).alias("tickets_without_account_id"),
+        F.count_if(year.isNull()).alias("tickets_with_unknown_season_year"),
+        F.count_if(~before_cutoff(year, cutoff)).alias("tickets_removed_by_cutoff"),
     )
+    # One scan counts all three; each count then becomes a row.
+    ticket_checks = ticket_counts.unpivot([], ticket_counts.columns, "check", "n")
     joined = join_catalog(kept.select(*CATALOG_KEYS), concerts, keep_marker=True)
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in CATALOG_KEYS])
     null_matches = joined.agg(F.count_if(F.col("_catalogued") & null_key).alias("n"))
@@ -65,9 +67,7 @@ def join_coverage_report(tables: dict[str, DataFrame], cutoff: int = DEFAULT_CUT
         _check("labelled_ids_without_account", _count(ids.join(account_ids, KEY, "left_anti"))),
         _check("labelled_ids_without_subscription", _count(ids.join(subscriber_ids, KEY, "left_anti"))),
         _check("labelled_ids_without_pre_cutoff_ticket", _count(ids.join(ticket_ids, KEY, "left_anti"))),
-        _check("tickets_without_account_id", ticket_counts.select(F.col("no_id").alias("n"))),
-        _check("tickets_with_unknown_season_year", ticket_counts.select(F.col("no_year").alias("n"))),
-        _check("tickets_removed_by_cutoff", ticket_counts.select(F.col("removed").alias("n"))),
+        ticket_checks,
         _check("ticket_concert_rows_matched_on_null_key", null_matches),
         _check("labelled_ids_billing_code_not_in_zipcodes", _count(billing_missing)),
         _check("labelled_ids_codes_match", _count(codes_match)),

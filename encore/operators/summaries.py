@@ -9,6 +9,8 @@ volume than any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from encore.session import broadcast_if_small
 # after; they are excluded from ticket history.
 DEFAULT_CUTOFF = 2014
 
+# Counts the distinct values of a column: exactly, by a set or by a sketch.
+Distinct = Callable[[str], Column]
+
 CATALOG_KEYS = ("season", "set_no", "location")
 
 TICKET_MEASURES = (
@@ -121,26 +126,21 @@ def _ticket_rows(tickets: DataFrame, cutoff: int, key: str) -> DataFrame:
     )
 
 
-def ticket_measures(
-    approximate_distinct: bool = False,
-    rsd: float = 0.02,
-    once: Column | None = None,
-) -> list[Column]:
+def sketch_size(col: str) -> Column:
+    """Approximate distinct count (standard error 0.8%) from a sketch that is
+    as small as the few values it has seen."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, 14))
+
+
+def ticket_measures(distinct: Distinct = F.count_distinct, once: Column | None = None) -> list[Column]:
     """The ten ticket-history aggregates over rows carrying ticket fields.
 
-    With ``approximate_distinct`` the three distinct counts use HyperLogLog++
-    sketches (relative standard deviation ``rsd``) instead of exact distinct
-    aggregation; all other measures stay exact.  ``once`` marks the rows to
-    count when a ticket may appear on several rows (after a fan-out join):
-    counts and sums only add marked rows, while distinct counts and maxima
-    are not changed by repeats.
+    ``distinct`` counts the distinct values of a column.  ``once`` marks the
+    rows to count when a ticket may appear on several rows (after a fan-out
+    join): counts and sums only add marked rows, while distinct counts and
+    maxima are not changed by repeats.
     """
 
-    def distinct(col: str) -> Column:
-        if approximate_distinct:
-            return F.approx_count_distinct(col, rsd)
-        return F.count_distinct(col)
-
     def counted(c: Column) -> Column:
         return c if once is None else F.when(once, c)
 
@@ -162,7 +162,7 @@ def ticket_summary(
     tickets: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
     key: str = "account_id",
-    approximate_distinct: bool = False,
+    distinct: Distinct = F.count_distinct,
 ) -> DataFrame:
     """Ten ticket-history measures per account over rows kept by the cutoff.
 
@@ -171,7 +171,7 @@ def ticket_summary(
     value for the distinct counts) before the shuffle.
     """
     rows = _ticket_rows(tickets, cutoff, key)
-    return rows.groupBy(key).agg(*ticket_measures(approximate_distinct))
+    return rows.groupBy(key).agg(*ticket_measures(distinct))
 
 
 def ticket_summary_by_cutoff(
@@ -318,6 +318,7 @@ def concert_summary(
     concerts: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
     key: str = "account_id",
+    distinct: Distinct = F.count_distinct,
 ) -> DataFrame:
     """Per account: how many joined ticket rows name a catalogued concert, how
     many distinct concerts, performers and programmes, and the known share.
@@ -326,16 +327,17 @@ def concert_summary(
     matching two catalogue rows counts twice.
     """
     kept = tickets_before_cutoff(tickets.where(F.col(key).isNotNull()), cutoff).select(key, *CATALOG_KEYS)
-    return _concert_measures(join_catalog(kept, concerts).groupBy(key), key)
+    joined = join_catalog(kept, concerts)
+    return joined.groupBy(key).agg(*_concert_aggregates(distinct)).select(key, *_concert_columns())
 
 
-def _concert_aggregates() -> list[Column]:
+def _concert_aggregates(distinct: Distinct) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("_joined_rows"),
         F.count("concert_name").alias("known_concert_orders"),
-        F.count_distinct("concert_name").alias("unique_concert_names"),
-        F.count_distinct("who").alias("unique_performers"),
-        F.count_distinct("what").alias("unique_programs"),
+        distinct("concert_name").alias("unique_concert_names"),
+        distinct("who").alias("unique_performers"),
+        distinct("what").alias("unique_programs"),
     ]
 
 
@@ -350,15 +352,12 @@ def _concert_columns() -> list[Column]:
     ]
 
 
-def _concert_measures(grouped, key: str) -> DataFrame:
-    return grouped.agg(*_concert_aggregates()).select(key, *_concert_columns())
-
-
 def ticket_history(
     tickets: DataFrame,
     concerts: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
     key: str = "account_id",
+    distinct: Distinct = F.count_distinct,
 ) -> DataFrame:
     """The ten ticket measures and the six concert measures per account, from
     one scan and one aggregation of the tickets.
@@ -371,7 +370,7 @@ def ticket_history(
     """
     rows = _ticket_rows(tickets, cutoff, key)
     joined = join_catalog(rows, concerts, mark_primary=True)
-    history = joined.groupBy(key).agg(*ticket_measures(once=F.col("_primary")), *_concert_aggregates())
+    history = joined.groupBy(key).agg(*ticket_measures(distinct, F.col("_primary")), *_concert_aggregates(distinct))
     return history.select(key, *TICKET_MEASURES, *_concert_columns())
 
 

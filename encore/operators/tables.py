@@ -70,17 +70,6 @@ def fill_zero(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.fillna(0, subset=present) if present else df
 
 
-def fill_text(df: DataFrame, cols: Iterable[str], value: str) -> DataFrame:
-    """Turn the listed columns into text (if they are not) and fill nulls."""
-    wanted = set(cols)
-    return df.select(
-        [
-            F.coalesce(F.col(q(c)).cast("string"), F.lit(value)).alias(c) if c in wanted else F.col(q(c))
-            for c in df.columns
-        ]
-    )
-
-
 def fill_by_type(df: DataFrame, prefixes: Iterable[str], text_value: str = "unknown") -> DataFrame:
     """In columns whose names start with one of ``prefixes``: numeric nulls
     become 0; booleans and text become text with nulls as ``text_value``.
@@ -99,17 +88,3 @@ def fill_by_type(df: DataFrame, prefixes: Iterable[str], text_value: str = "unkn
                 c = F.coalesce(c.cast("string"), F.lit(text_value))
         exprs.append(c.alias(f.name))
     return df.select(exprs)
-
-
-def select_columns(df: DataFrame, kind: str, exclude: Iterable[str] = ()) -> list[str]:
-    """Names of the text, boolean or numeric columns of ``df``, in order."""
-    kinds = {"text": StringType, "boolean": BooleanType, "numeric": NumericType}
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, kinds[kind]) and f.name not in skip]
-
-
-def model_layout(df: DataFrame, id_col: str = "account_id", label: str = "label", training: bool = True) -> DataFrame:
-    """Order columns as id, label, features; drop the label when not training."""
-    features = [c for c in df.columns if c not in (id_col, label)]
-    head = [id_col] + ([label] if training and label in df.columns else [])
-    return df.select(*[q(c) for c in head + features])

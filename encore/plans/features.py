@@ -25,7 +25,6 @@ from encore.operators.summaries import (
     SUBSCRIPTION_MEASURES,
     DEFAULT_CUTOFF,
     TICKET_MEASURES,
-    concert_summary,
     subscription_summary,
     ticket_history,
     ticket_summary,
@@ -127,49 +126,28 @@ def geo_features(cleaned: DataFrame, zipcodes: DataFrame) -> DataFrame:
 def ticket_features(df: DataFrame, tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Ticket-history measures before the cutoff and ``has_ticket_history``;
     unknown measures become 0."""
-    return ticket_features_from(df, ticket_summary(tickets, cutoff, KEY))
-
-
-def ticket_features_from(df: DataFrame, ticket_totals: DataFrame) -> DataFrame:
-    """:func:`ticket_features` with an already computed ticket summary."""
-    summary = ticket_totals.select(KEY, *TICKET_MEASURES)
-    joined = attach_with_flag(df, summary, "has_ticket_history", KEY)
+    joined = attach_with_flag(df, ticket_summary(tickets, cutoff, KEY), "has_ticket_history", KEY)
     return fill_zero(joined, TICKET_MEASURES)
 
 
-def concert_features(
-    df: DataFrame, tickets: DataFrame, concerts: DataFrame, cutoff: int = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Concert-catalogue measures of pre-cutoff tickets; unknown become 0."""
-    return concert_features_from(df, concert_summary(tickets, concerts, cutoff, KEY))
-
-
-def concert_features_from(df: DataFrame, concert_totals: DataFrame) -> DataFrame:
-    """:func:`concert_features` with an already computed concert summary."""
-    joined = attach(df, concert_totals.select(KEY, *CONCERT_MEASURES), KEY)
-    return fill_zero(joined, CONCERT_MEASURES)
-
-
 def assembled_from_summaries(
     train: DataFrame,
     accounts: DataFrame,
     zipcodes: DataFrame,
     subscription_totals: DataFrame,
-    ticket_totals: DataFrame,
-    concert_totals: DataFrame,
+    history: DataFrame,
 ) -> DataFrame:
     """The assembled rows before encoding, from per-account summaries that
     are maintained elsewhere (for example incrementally by a stream)."""
     base = account_base_from(train, accounts, subscription_totals)
     geo = geo_features(clean_accounts(base), zipcodes)
-    return concert_features_from(ticket_features_from(geo, ticket_totals), concert_totals)
+    return history_features(geo, history)
 
 
 def history_features(df: DataFrame, history: DataFrame) -> DataFrame:
     """Attach the combined ticket and concert history (one join): the ten
     ticket measures, ``has_ticket_history``, then the six concert measures,
-    unknown values filled with 0.  Equals :func:`concert_features` of
-    :func:`ticket_features`."""
+    unknown values filled with 0."""
     joined = attach_with_flag(df, history, "has_ticket_history", KEY)
     ordered = joined.select(*df.columns, *TICKET_MEASURES, "has_ticket_history", *CONCERT_MEASURES)
     return fill_zero(ordered, TICKET_MEASURES + CONCERT_MEASURES)

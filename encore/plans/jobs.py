@@ -95,7 +95,7 @@ def ticket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticket_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket measures with sketch-based distinct counts."""
-    return summaries.ticket_summary(_ingest(spark, tables_dir, "tickets"), approximate_distinct=True)
+    return summaries.ticket_summary(_ingest(spark, tables_dir, "tickets"), distinct=summaries.sketch_size)
 
 
 def ticket_summary_by_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,10 +138,6 @@ def account_zip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stages
 
 
-def _stage(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return features.stage_frames(tables(spark, tables_dir))[name]
-
-
 def account_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled accounts with attributes and subscription summary."""
     t = tables(spark, tables_dir, ("train", "accounts", "subscriptions"))
@@ -150,8 +146,7 @@ def account_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean postal codes, flags and fills per labelled account row."""
-    t = tables(spark, tables_dir, ("train", "accounts", "subscriptions"))
-    return features.clean_accounts(features.account_base(t["train"], t["accounts"], t["subscriptions"]))
+    return features.clean_accounts(account_base(spark, tables_dir))
 
 
 def clean_accounts_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,17 +157,19 @@ def clean_accounts_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geo_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows with shipping and billing postal attributes."""
-    return _stage(spark, tables_dir, "geo_features")
+    zipcodes = tables(spark, tables_dir, ("zipcodes",))["zipcodes"]
+    return features.geo_features(clean_accounts(spark, tables_dir), zipcodes)
 
 
 def ticket_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postal-enriched rows with ticket-history measures."""
-    return _stage(spark, tables_dir, "ticket_features")
+    tickets = tables(spark, tables_dir, ("tickets",))["tickets"]
+    return features.ticket_features(geo_features(spark, tables_dir), tickets)
 
 
 def concert_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket-enriched rows with concert-catalogue measures."""
-    return _stage(spark, tables_dir, "concert_features")
+    return features.assembled_rows(tables(spark, tables_dir))
 
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def tables(spark):
 
 def test_approx_ticket_summary_within_tolerance(spark, tables):
     exact = {r.account_id: r for r in summaries.ticket_summary(tables["tickets"]).collect()}
-    approx = {r.account_id: r for r in summaries.ticket_summary(tables["tickets"], approximate_distinct=True).collect()}
+    approx = {r.account_id: r for r in summaries.ticket_summary(tables["tickets"], distinct=summaries.sketch_size).collect()}
     assert set(exact) == set(approx)
     for account, e in exact.items():
         a = approx[account]
