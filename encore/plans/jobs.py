@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.classification import GBTClassificationModel
 
-from encore.operators import encoding, folds, modeling, profile, reports, summaries
+from encore.operators import audience, encoding, folds, modeling, profile, reports, summaries
 from encore.plans import features
 from encore.session import checkpoint_dir, materialize
 from encore.sources.csv import read_features_csv, write_features_csv
@@ -125,6 +125,16 @@ def ticket_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.ticket_fields(_ingest(spark, tables_dir, "tickets"))
 
 
+def subscriber_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewed, returned, first-time and lapsed subscribers per season."""
+    return audience.subscriber_retention(tables(spark, tables_dir, ("subscriptions",))["subscriptions"])
+
+
+def performer_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many patrons every two performers share, to plan packages."""
+    return audience.performer_overlap(ticket_concert_join(spark, tables_dir))
+
+
 def zip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First postal row per clean five-digit code."""
     return summaries.zip_dimension(_ingest(spark, tables_dir, "zipcodes"))
