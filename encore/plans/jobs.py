@@ -31,6 +31,11 @@ log = logging.getLogger(__name__)
 INPUTS = ("train", "accounts", "subscriptions", "tickets", "concerts", "zipcodes")
 
 
+# How the organisation exports its tables.  Quoted line breaks make each file one
+# task, so large tables should come in many files.
+TEXT_FILES = {name: {"multi_line": True} for name in INPUTS} | {"accounts": {"multi_line": True, "encoding": "ISO-8859-1"}}
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for job output under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"encore-{name}-{uuid.uuid4().hex}")
@@ -222,14 +227,16 @@ def build_feature_table(
     output: str,
     training: bool = True,
     fmt: str = "parquet",
+    options: dict[str, dict] | None = None,
 ) -> str:
     """The feature job: read the six tables at ``paths`` with declared types,
     write the null profile of each input to ``<output>/input_null_profile``,
     build the feature rows and write them to ``<output>/features``.
 
-    Returns the location of the written feature table.
+    ``options`` are the CSV settings of each table.  Returns the location of
+    the written feature table.
     """
-    t = load_tables(spark, paths=paths, fmt=fmt)
+    t = load_tables(spark, paths=paths, fmt=fmt, options=options)
     write_table(profile.null_profile(t), os.path.join(output, "input_null_profile"))
     target = os.path.join(output, "features")
     write_table(features.feature_table(t, training=training), target)
@@ -243,6 +250,16 @@ def feature_table(spark: SparkSession, tables_dir: str, output: str | None = Non
     return spark.read.parquet(build_feature_table(spark, paths, output))
 
 
+def feature_table_from_csv(
+    spark: SparkSession, files_dir: str, options: dict[str, dict] = TEXT_FILES, output: str | None = None
+) -> DataFrame:
+    """Build the feature table from ``<files_dir>/<table>.csv``, write it as
+    headed text and return the written rows."""
+    output = output or work_dir(spark, "features-from-csv")
+    rows = features.feature_table(load_tables(spark, files_dir, fmt="csv", options=options))
+    return read_features_csv(spark, write_features_csv(rows, output), rows.schema)
+
+
 def feature_table_without_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows in scoring layout: no label column."""
     return features.feature_table(tables(spark, tables_dir), training=False)
@@ -424,11 +441,11 @@ def boosted_model_dir(spark: SparkSession, folded: DataFrame) -> str:
     return os.path.join(checkpoint_dir(spark), f"encore-boosted-{modeling.fingerprint(folded)}-{hashlib.md5(settings.encode()).hexdigest()[:8]}")
 
 
-def compare_models_on(spark: SparkSession, feature_path: str, output: str) -> DataFrame:
-    """The modelling job over a written feature table: five shared folds,
+def compare_models_on(spark: SparkSession, feature_path: str, output: str, fmt: str = "parquet") -> DataFrame:
+    """The modelling job over a written feature table, Parquet or CSV: five shared folds,
     both models, per-fold accuracies written to ``<output>/fold_accuracy``,
     and the mean accuracy per model returned."""
-    rows = spark.read.parquet(feature_path)
+    rows = read_features_csv(spark, feature_path) if fmt == "csv" else spark.read.parquet(feature_path)
     folded = materialize(folded_matrix(rows))
     scores = modeling.cross_validate(folded, _logistic_fit, "logistic_regression", modeling.PenalisedLogisticModel).unionByName(
         modeling.cross_validate(

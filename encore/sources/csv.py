@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from encore.functions.columns import null_if_token
+from encore.functions.columns import null_if_token, parse_number
 
 
 def read_raw_csv(
@@ -38,6 +39,25 @@ def read_raw_csv(
     )
 
 
+def infer_types(df: DataFrame, cols: list[str]) -> dict[str, str]:
+    """The type of each text column, from all its values: ``boolean`` if they
+    are true or false, ``double`` if they are numbers (or there are none), else
+    ``string``.  Missing-value tokens say nothing."""
+    if not cols:
+        return {}
+    value = {c: null_if_token(F.col(f"`{c}`")) for c in cols}
+    counts = df.agg(
+        *[F.count(v) for v in value.values()],
+        *[F.count(parse_number(v)) for v in value.values()],
+        *[F.count_if(F.lower(v).isin("true", "false")) for v in value.values()],
+    ).first()
+    n = len(cols)
+    return {
+        c: "double" if counts[i] == counts[n + i] else "boolean" if counts[i] == counts[2 * n + i] else "string"
+        for i, c in enumerate(cols)
+    }
+
+
 def write_features_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a table as a headed comma-separated folder of part files, no index."""
     (
@@ -45,40 +65,22 @@ def write_features_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
 
 
-def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV folder back with inferred column types.
+def read_features_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a headed CSV folder back, with ``schema`` or else inferred types.
 
-    ``account_id`` is always kept as text so that case and leading zeros are
-    preserved; every other column gets the type Spark infers from the text.
+    ``account_id`` is always text and keeps its spaces, case, leading zeros and
+    line breaks.
     """
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    inferred = (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("escape", '"')
-        .option("preferDate", False)
-        .csv(path)
-    )
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    if "account_id" not in header:
-        return inferred
-    # Re-read with a schema in which the id is text and the rest is inferred.
-    schema = inferred.schema
-    fields = [
-        f if f.name != "account_id" else f.__class__(f.name, text.schema["account_id"].dataType, True)
-        for f in schema.fields
-    ]
-    from pyspark.sql.types import StructType
-
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .schema(StructType(fields))
-        .csv(path)
-        .select([null_if_token(F.col(c), ("",)).alias(c) if c == "account_id" else F.col(c) for c in header])
-    )
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    if schema is None:
+        inferred = reader.option("preferDate", False).option("inferSchema", True).csv(path).schema
+        schema = StructType([StructField(f.name, StringType()) if f.name == "account_id" else f for f in inferred])
+    rows = reader.option("inferSchema", False).schema(schema).csv(path)
+    return rows.withColumns({c: null_if_token(c, ("",)) for c in rows.columns if c == "account_id"})

@@ -10,6 +10,7 @@ and column order are kept; nothing is deduplicated.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -164,23 +165,27 @@ def read_table(
 ) -> DataFrame:
     """Read one table from ``path`` and :func:`ingest` it.
 
-    Parquet keeps its stored types; CSV is read as text (header required, no
-    type inference) and then parsed by the declared types, so ids and postal
-    codes keep their leading zeros.
+    Parquet keeps its stored types; CSV is read as text (header required) and
+    then parsed by the declared types, so ids and postal codes keep their
+    leading zeros.  Columns that no schema declares get their type from their
+    values (:func:`encore.sources.csv.infer_types`).
     """
+    spec = _spec(table)
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        from encore.sources.csv import read_raw_csv
+        from encore.sources.csv import infer_types, read_raw_csv
 
         raw = read_raw_csv(spark, path, **csv_options)
-        spec = _spec(table)
         if "row_id" in spec.required and "row_id" not in [normalise_name(c) for c in raw.columns]:
             # The postal export has no position column: derive it from file order.
             raw = with_file_position(raw)
+        raw = raw.toDF(*[normalise_name(c) for c in raw.columns])
+        found = infer_types(raw, [c for c in raw.columns if c not in spec.types])
+        spec = replace(spec, columns=(*spec.columns, *found.items()))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return ingest(raw, table)
+    return ingest(raw, spec)
 
 
 def load_tables(
@@ -189,12 +194,15 @@ def load_tables(
     paths: dict[str, str] | None = None,
     fmt: str = "parquet",
     names=tuple(TABLES),
+    options: dict[str, dict] | None = None,
     **csv_options,
 ) -> dict[str, DataFrame]:
     """Read and ingest the input tables.
 
     Either give a folder holding ``<name>.<fmt>`` for each table, or an
-    explicit ``paths`` mapping from table name to location.
+    explicit ``paths`` mapping from table name to location.  ``csv_options``
+    hold for every CSV file; ``options`` adds to them by table name, for
+    example ``{"accounts": {"encoding": "ISO-8859-1"}}``.
     """
     out = {}
     for name in names:
@@ -204,7 +212,7 @@ def load_tables(
             path = table_path(tables_dir, name, fmt)
         else:
             raise ValueError(f"no location given for table {name}")
-        out[name] = read_table(spark, path, name, fmt, **csv_options)
+        out[name] = read_table(spark, path, name, fmt, **csv_options, **(options or {}).get(name, {}))
     return out
 
 
