@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # White space that separates words: space, tab, line feed, vertical tab, form
 # feed, carriage return.  ``bytes.split()`` splits on exactly these.
@@ -15,9 +18,27 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
-def texts(batch: pa.RecordBatch | pa.Table, column: str) -> list[bytes]:
-    """The column's texts as UTF-8; null counts as empty."""
-    values = batch.column(batch.schema.get_field_index(column))
+def named(column: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def numbered_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns renamed to ``c0``, ``c1``, ..., so that no name
+    clashes with one that an operator adds."""
+    return rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
+
+
+def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """``mapInArrow`` for columns of any name; Spark's own takes no dots."""
+    names = rows.columns
+    return numbered_columns(rows).mapInArrow(lambda batches: run(pa.RecordBatch.from_arrays(b.columns, names=names) for b in batches), schema)
+
+
+def texts(batch: pa.RecordBatch | pa.Table, column: str | int) -> list[bytes]:
+    """The texts of the column with that name or place as UTF-8; null counts
+    as empty."""
+    values = batch.column(column)
     large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
     return [t or b"" for t in values.cast(pa.large_binary() if large else pa.binary()).to_pylist()]
 

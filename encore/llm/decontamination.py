@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import LOWER, portions, texts
+from encore.llm.batches import LOWER, named, portions, texts
 
 # Benchmark text per broadcast.
 SLICE_BYTES = 4 << 20
@@ -127,11 +127,11 @@ def _cut(text: str, hit: list[int]) -> str:
 
 
 def _scanned(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str, window: int, slice_bytes: int, cut: bool | None) -> DataFrame:
-    """Columns ``rest`` (the document's other columns), ``text``, ``n_words``,
+    """Columns ``rest`` (the document's other columns by place), ``text``, ``n_words``,
     ``hit`` and ``items``.  ``cut``: whether the text comes back without the
     hit words; None: no text comes back."""
     found = docs.select(
-        F.struct(F.lit(0).alias("_"), *[F.col(c) for c in docs.columns if c != text]).alias("rest"),
+        F.struct(F.lit(0).alias("_"), *[named(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text]).alias("rest"),
         F.col(text).alias("text"),
         F.lit(0).cast("bigint").alias("n_words"),
         F.array().cast("array<bigint>").alias("hit"),
@@ -173,7 +173,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id: str = "doc_
     Other columns of either table are not read.
     """
     found = _scanned(docs.select(id, text), benchmark, text, item_id, item_text, window, slice_bytes, None)
-    return found.select(F.col("rest")[id].alias(id), "n_words", "hit", "items")
+    return found.select(F.col("rest")["c0"].alias(id), "n_words", "hit", "items")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, *, remove: str = "documents", share: float = 0.05, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 13, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -190,4 +190,4 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, remove: str = "docum
     found = _scanned(docs, benchmark, text, item_id, item_text, window, slice_bytes, remove == "words")
     if remove == "documents":
         found = found.where((F.size("hit") == 0) | (F.size("hit") < F.lit(share) * F.col("n_words")))
-    return found.select(*[F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns])
+    return found.select(*[F.col("text").alias(c) if c == text else F.col("rest")[f"c{i}"].alias(c) for i, c in enumerate(docs.columns)])

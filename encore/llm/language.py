@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import portions, texts
+from encore.llm.batches import map_batches, named, portions, texts
 
 UNKNOWN = "und"
 BITS = 15
@@ -114,15 +114,15 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text", into:
     Existing columns with those names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in (text, into, score)]
-    source = docs.select(*kept, F.col(text).alias("_text"))
+    source = docs.select(*map(named, kept), F.col(text).alias(into))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            every, names, scores = texts(batch, "_text"), [], []
+            every, names, scores = texts(batch, len(kept)), [], []
             for a, b in portions(every, 1 << 18):
                 found = shared.value.predict(every[a:b])
                 names += found[0]
                 scores += found[1]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*kept, into, score])
 
-    return source.mapInArrow(run, source.select(*kept, F.lit("").cast("string").alias(into), F.lit(0.0).alias(score)).schema)
+    return map_batches(source, run, source.withColumn(score, F.lit(0.0)).schema)

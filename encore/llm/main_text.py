@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import texts
+from encore.llm.batches import map_batches, named, texts
 
 # Frequent short words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -159,11 +159,11 @@ def extract_main_text(pages: DataFrame, *, html: str = "html", text: str = "text
     existing column ``text`` is replaced; others come back as they are.
     """
     kept = [c for c in pages.columns if c not in (html, text)]
-    source = pages.select(*kept, F.col(html).alias("_html"))
+    source = pages.select(*map(named, kept), F.col(html).alias(text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(t.decode("utf-8", "replace")) for t in texts(batch, "_html")]
+            found = [main_text(t.decode("utf-8", "replace")) for t in texts(batch, len(kept))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.string())], names=[*kept, text])
 
-    return source.mapInArrow(run, source.withColumnRenamed("_html", text).schema)
+    return map_batches(source, run, source.schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import portions, texts
+from encore.llm.batches import map_batches, named, portions, texts
 
 SPACE = "▁"
 _CHUNK = re.compile(" *[^ ]+| +")
@@ -289,9 +289,9 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, *, text: str = "text",
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int32())), *again], names=[*kept, ids, *([decoded] if decoded else [])])
         shared.value.forget()
 
-    source = docs.select(*kept)
+    source = docs.select(*map(named, kept))
     added = {ids: F.array().cast("array<int>")} | ({decoded: F.lit("").cast("string")} if decoded else {})
-    return source.mapInArrow(run, source.withColumns(added).schema)
+    return map_batches(source, run, source.withColumns(added).schema)
 
 
 def decode(docs: DataFrame, vocabulary: PieceVocabulary, *, ids: str = "piece_ids", text: str = "text") -> DataFrame:
@@ -307,8 +307,8 @@ def decode(docs: DataFrame, vocabulary: PieceVocabulary, *, ids: str = "piece_id
                 found = shared.value.decode([np.array(i or [], np.int32) for i in part.column(part.schema.get_field_index(ids)).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], names=[*part.schema.names, text])
 
-    source = docs.select(*kept)
-    return source.mapInArrow(run, source.withColumn(text, F.lit("").cast("string")).schema)
+    source = docs.select(*map(named, kept))
+    return map_batches(source, run, source.withColumn(text, F.lit("").cast("string")).schema)
 
 
 def digest(docs: DataFrame, vocabulary: PieceVocabulary, *, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import portions, texts, word_hashes, words
+from encore.llm.batches import map_batches, portions, texts, word_hashes, words
 from encore.llm.linear import HashedScorer
 from encore.llm.main_text import STOP_WORDS
 
@@ -214,5 +214,5 @@ def _scored(docs: DataFrame, scorer: HashedScorer, text: str, threshold: float,
 
     names = [c for c in docs.columns if c != text]
     if only:
-        return docs.mapInArrow(run, docs.schema)
+        return map_batches(docs, run, docs.schema)
     return docs.mapInArrow(run, docs.select(*names, F.lit(0).cast("bigint").alias("n_words"), F.lit(0.0).alias("quality"), F.lit(True).alias("keep")).schema)

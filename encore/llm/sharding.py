@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.batches import numbered_columns
 from encore.session import materialize
 
 ROUNDS = 6
@@ -80,6 +81,7 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     texts; existing columns named ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    ready = numbered(rows, "_number")
+    plain = numbered_columns(rows)
+    ready = numbered(plain, "_number")
     place = permuted(F.col("_number"), rows.count(), seed)
-    return ready.withColumn("_place", place).select(*rows.columns, (F.col("_place") % shards).cast("int").alias("shard"), F.call_function("div", "_place", F.lit(shards)).alias("slot"))
+    return ready.withColumn("_place", place).select(*plain.columns, (F.col("_place") % shards).cast("int"), F.call_function("div", "_place", F.lit(shards))).toDF(*rows.columns, "shard", "slot")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import mixed, portions, texts, word_hashes, words
+from encore.llm.batches import mixed, numbered_columns, portions, texts, word_hashes, words
 
 # Text whose windows one bucket gets, on average.
 BUCKET_BYTES = 2 << 20
@@ -219,15 +219,16 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text", w
     treated alike.
     """
     found = repeated_ranges(docs, id=id, text=text, window=window).select(F.col(id).alias("_id"), F.col("ranges").alias("_ranges"))
-    joined = docs.join(found, docs[id] == found["_id"], "left").drop("_id")
-    place = docs.columns.index(text)
+    names, plain = docs.columns, numbered_columns(docs)
+    joined = plain.join(found, plain[names.index(id)] == found["_id"], "left").drop("_id")
+    place = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, ranges = batch.columns
             values = columns[place].to_pylist()
             columns[place] = pa.array([_without(v.encode(), r)[0].decode() if r and v else v for v, r in zip(values, ranges.to_pylist())], columns[place].type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return joined.mapInArrow(run, docs.schema)
 

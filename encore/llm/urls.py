@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.batches import texts
+from encore.llm.batches import map_batches, named, texts
 from encore.llm.linear import HashedScorer
 
 BITS = 16
@@ -100,7 +100,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], scorer: HashedScorer, *, url:
     are replaced.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
-    address = pages.select(*kept, host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
+    address = pages.select(*map(named, kept), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
     shared = pages.sparkSession.sparkContext.broadcast(scorer)
     bits = len(scorer.weights).bit_length() - 1
 
@@ -109,7 +109,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], scorer: HashedScorer, *, url:
             score = shared.value.score(*_ngrams(texts(batch, "host"), texts(batch, "path"), bits))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*kept, "host", "path", "score"])
 
-    scored = address.mapInArrow(run, address.withColumn("score", F.lit(0.0)).schema)
-    found = scored.withColumn("_fit", fitting_rule(rules, F.col("host"), F.col("path")))
+    scored = map_batches(address, run, address.withColumn("score", F.lit(0.0)).schema)
+    fit = fitting_rule(rules, F.col("host"), F.col("path"))
     own = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return found.select(*kept, "host", "path", F.col("_fit.rule").alias("rule"), F.coalesce("_fit.verdict", own).alias("verdict"), "score")
+    return scored.select(*map(named, kept), "host", "path", fit["rule"].alias("rule"), F.coalesce(fit["verdict"], own).alias("verdict"), "score")

@@ -205,6 +205,28 @@ def test_url_rules_and_classifier(spark):
     assert {r.path: r.verdict for r in urls.judge(new, [], scorer).collect()} == {"/casino/900": "block", "/science/901": "allow"}
 
 
+def test_extra_columns_come_back_whatever_their_names(spark, docs):
+    extra = ["_id", "_ranges", "_", "rest", "hit", "items", "_text", "_number", "_copies", "a.b", "c0", "tick`s"]
+    table = docs.select("doc_id", "text", *[(F.col("doc_id") + i).alias(name) for i, name in enumerate(extra)])
+    none = spark.createDataFrame([], "url string, allowed boolean")
+    found = {
+        "decontaminate": decontamination.decontaminate(table, table.limit(2), remove="words", item_id="doc_id"),
+        "remove_repeats": substrings.remove_repeats(table),
+        "drop_near_duplicates": simhash.drop_near_duplicates(table),
+        "keep_good": quality.keep_good(table, quality.fit(table), threshold=0.0),
+        "encode": pieces.encode(table, pieces.PieceVocabulary()),
+        "identify": language.identify(table, language.fit(table.withColumn("lang", F.lit("en")))),
+        "extract_main_text": main_text.extract_main_text(table, html="text"),
+        "judge": urls.judge(table, [], urls.fit(none), url="text"),
+        "assign_shards": sharding.assign_shards(table, 3),
+    }
+    for name, result in found.items():
+        rows = result.drop("text").collect()
+        assert rows, name
+        for row in rows:
+            assert [row[c] for c in extra] == [row["doc_id"] + i for i in range(len(extra))], name
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
