@@ -294,8 +294,8 @@ def join_catalog(
     """Left join tickets to the concert catalogue on (season, set_no, location).
 
     Two nulls match (null-safe equality) and a key with several catalogue
-    rows fans the ticket out.  The catalogue is broadcast when its row count
-    is proven small, so the ticket side is never shuffled for the join.
+    rows fans the ticket out.  The catalogue is broadcast when its size is
+    proven small, so the ticket side is never shuffled for the join.
     With ``mark_primary``, ``_primary`` is true on exactly one output row per
     input row (the unmatched row, or one of the matches).
     """

@@ -48,8 +48,8 @@ def lookup_roles(
     ``roles`` maps a prefix to the column of ``df`` that holds the key for
     that role, e.g. ``{"shipping_": "shipping_zip_clean"}``.  Each copy of
     the dimension gets its attributes prefixed.  The dimension is broadcast
-    when its size is proven small (``bounded_by``: a frame with at least as
-    many rows, such as the table the dimension is built from), so ``df`` is
+    when its size is proven small (``bounded_by``: a frame that holds at
+    least as much, such as the table the dimension is built from), so ``df`` is
     not shuffled.
     """
     attrs = [c for c in dimension.columns if c != dim_key]

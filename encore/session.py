@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows are broadcast to every task.  The
-# postal table (about 30,000 rows) and the concert catalogue (a few hundred)
-# stay far below it; anything larger falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimensions whose values take at most this many bytes are broadcast to every
+# task.  The postal table (about 30,000 rows) and the concert catalogue (a few
+# hundred) stay far below it; anything larger falls back to a shuffle join.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,28 +38,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap for large
-    inputs.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def value_bytes(df: DataFrame) -> int:
+    """About how many bytes the values of ``df`` take: the length of each as
+    text and eight bytes for its slot."""
+    sizes = [F.coalesce(F.octet_length(F.col("`" + c.replace("`", "``") + "`").cast("string")), F.lit(0)) for c in df.columns]
+    row = reduce(Column.__add__, sizes, F.lit(8 * len(sizes)).cast("bigint"))
+    return df.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
 
 
 def broadcast_if_small(
     df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
     bounded_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven small.
+    """Mark ``df`` for broadcast when its values are measured to be small.
 
-    ``bounded_by`` is a frame known to have at least as many rows as ``df``
-    (for example the table a dimension is aggregated from); counting a plain
-    table scan reads no column data, so the check stays cheap and ``df`` is
-    not computed twice.  Otherwise the frame is returned unchanged and the
+    ``bounded_by`` is a frame known to hold at least as much as ``df`` (for
+    example the table a dimension is aggregated from), so that ``df`` is not
+    computed twice.  Above the bound the frame is returned unchanged and the
     join planner chooses a shuffle join (AQE may still switch to broadcast
     at run time from measured sizes).
     """
-    return F.broadcast(df) if has_at_most(df if bounded_by is None else bounded_by, max_rows) else df
-
+    return F.broadcast(df) if value_bytes(df if bounded_by is None else bounded_by) <= max_bytes else df

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
+from encore.session import broadcast_if_small, value_bytes
 from encore.sources import csv as csv_io
 from encore.sources.schemas import NULL_TOKENS
 from encore.sources.tables import ingest, read_table
@@ -127,3 +128,12 @@ def test_postal_csv_gets_file_positions(spark, scratch):
 
     first = {r.zip_clean: r.city for r in zip_dimension(df).collect()}
     assert first["10000"] == "CITY0" and first["10699"] == "CITY699"
+
+
+def test_only_small_tables_are_broadcast(spark):
+    table = spark.range(100).selectExpr("id", "repeat('x', 50) as `long.text`", "cast(null as string) as nothing")
+    size = value_bytes(table)
+    assert 5000 < size < 9000
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+    assert hinted(broadcast_if_small(table, size)) and not hinted(broadcast_if_small(table, size - 1))
+    assert hinted(broadcast_if_small(table.limit(0), 0))
