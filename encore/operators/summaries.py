@@ -126,13 +126,24 @@ def _ticket_rows(tickets: DataFrame, cutoff: int, key: str) -> DataFrame:
     )
 
 
+def set_size(col: str) -> Column:
+    """How many distinct values, nulls left out, counted by a set.
+
+    A set holds an account's seasons, venues or catalogued concerts, so it is
+    bounded by what is on offer, not by the number of orders.  Sets of all
+    columns are filled in one pass; ``count_distinct`` would copy every row
+    once for each column.
+    """
+    return F.size(F.collect_set(col)).cast("bigint")
+
+
 def sketch_size(col: str) -> Column:
     """Approximate distinct count (standard error 0.8%) from a sketch that is
     as small as the few values it has seen."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, 14))
 
 
-def ticket_measures(distinct: Distinct = F.count_distinct, once: Column | None = None) -> list[Column]:
+def ticket_measures(distinct: Distinct = set_size, once: Column | None = None) -> list[Column]:
     """The ten ticket-history aggregates over rows carrying ticket fields.
 
     ``distinct`` counts the distinct values of a column.  ``once`` marks the
@@ -162,13 +173,12 @@ def ticket_summary(
     tickets: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
     key: str = "account_id",
-    distinct: Distinct = F.count_distinct,
+    distinct: Distinct = set_size,
 ) -> DataFrame:
     """Ten ticket-history measures per account over rows kept by the cutoff.
 
     Null accounts are left out; repeated rows count each time.  One
-    aggregation: rows are combined map-side per account (and per distinct
-    value for the distinct counts) before the shuffle.
+    aggregation: rows are combined map-side per account before the shuffle.
     """
     rows = _ticket_rows(tickets, cutoff, key)
     return rows.groupBy(key).agg(*ticket_measures(distinct))
@@ -318,7 +328,7 @@ def concert_summary(
     concerts: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
     key: str = "account_id",
-    distinct: Distinct = F.count_distinct,
+    distinct: Distinct = set_size,
 ) -> DataFrame:
     """Per account: how many joined ticket rows name a catalogued concert, how
     many distinct concerts, performers and programmes, and the known share.
@@ -357,7 +367,7 @@ def ticket_history(
     concerts: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
     key: str = "account_id",
-    distinct: Distinct = F.count_distinct,
+    distinct: Distinct = set_size,
 ) -> DataFrame:
     """The ten ticket measures and the six concert measures per account, from
     one scan and one aggregation of the tickets.

@@ -15,6 +15,8 @@ only materialisation is inside the encoder, which reads its input twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,17 +155,22 @@ def history_features(df: DataFrame, history: DataFrame) -> DataFrame:
     return fill_zero(ordered, TICKET_MEASURES + CONCERT_MEASURES)
 
 
-def stage_frames(tables: dict[str, DataFrame], cutoff: int = DEFAULT_CUTOFF) -> dict[str, DataFrame]:
+def stage_frames(
+    tables: dict[str, DataFrame],
+    cutoff: int = DEFAULT_CUTOFF,
+    watch: Callable[[str, DataFrame], DataFrame] = lambda stage, df: df,
+) -> dict[str, DataFrame]:
     """Every feature-building stage before encoding, by name, all lazy.
 
     The ticket and concert stages share one ticket history: the tickets are
-    scanned, reduced and joined to the spine once.
+    scanned, reduced and joined to the spine once.  ``watch`` gets each stage
+    that is computed, and the next one builds on what it returns.
     """
-    base = account_base(tables["train"], tables["accounts"], tables["subscriptions"])
-    cleaned = clean_accounts(base)
-    geo = geo_features(cleaned, tables["zipcodes"])
+    base = watch("account_base", account_base(tables["train"], tables["accounts"], tables["subscriptions"]))
+    cleaned = watch("clean_accounts", clean_accounts(base))
+    geo = watch("geo_features", geo_features(cleaned, tables["zipcodes"]))
     history = ticket_history(tables["tickets"], tables["concerts"], cutoff, KEY)
-    concerts = history_features(geo, history)
+    concerts = watch("concert_features", history_features(geo, history))
     tickets = concerts.drop(*CONCERT_MEASURES)
     return {
         "account_base": base,

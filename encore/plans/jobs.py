@@ -90,22 +90,22 @@ def ingest_zipcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seats, seasons and latest season per account, all seasons."""
-    return summaries.subscription_summary(_ingest(spark, tables_dir, "subscriptions"))
+    return summaries.subscription_summary(tables(spark, tables_dir, ("subscriptions",))["subscriptions"])
 
 
 def ticket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten ticket-history measures per account before the 2014 cutoff."""
-    return summaries.ticket_summary(_ingest(spark, tables_dir, "tickets"))
+    return summaries.ticket_summary(tables(spark, tables_dir, ("tickets",))["tickets"])
 
 
 def ticket_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket measures with sketch-based distinct counts."""
-    return summaries.ticket_summary(_ingest(spark, tables_dir, "tickets"), distinct=summaries.sketch_size)
+    return summaries.ticket_summary(tables(spark, tables_dir, ("tickets",))["tickets"], distinct=summaries.sketch_size)
 
 
 def ticket_summary_by_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket measures as of each cutoff 2010-2014."""
-    return summaries.ticket_summary_by_cutoff(_ingest(spark, tables_dir, "tickets"))
+    return summaries.ticket_summary_by_cutoff(tables(spark, tables_dir, ("tickets",))["tickets"])
 
 
 def concert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +122,12 @@ def ticket_concert_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tickets_before_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket rows kept by the 2014 cutoff, unknown seasons included."""
-    return summaries.tickets_before_cutoff(_ingest(spark, tables_dir, "tickets"))
+    return summaries.tickets_before_cutoff(tables(spark, tables_dir, ("tickets",))["tickets"])
 
 
 def ticket_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticket row with start year, price number, multiple flag and cutoff flag."""
-    return summaries.ticket_fields(_ingest(spark, tables_dir, "tickets"))
+    return summaries.ticket_fields(tables(spark, tables_dir, ("tickets",))["tickets"])
 
 
 def subscriber_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,12 +142,12 @@ def performer_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFram
 
 def zip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First postal row per clean five-digit code."""
-    return summaries.zip_dimension(_ingest(spark, tables_dir, "zipcodes"))
+    return summaries.zip_dimension(tables(spark, tables_dir, ("zipcodes",))["zipcodes"])
 
 
 def account_zip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean shipping, billing and primary codes per accounts row."""
-    return summaries.account_zip_fields(_ingest(spark, tables_dir, "accounts"))
+    return summaries.account_zip_fields(tables(spark, tables_dir, ("accounts",))["accounts"])
 
 
 # ---------------------------------------------------------------- stages
@@ -303,20 +303,40 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.null_profile(tables(spark, tables_dir))
 
 
+def _stage_counts(t: dict[str, DataFrame]) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
+    """Rows, and missing values per column, of every feature stage, from one
+    run of the feature chain."""
+    watch = profile.RunningCounts()
+    stages = features.stage_frames(t, watch=watch)
+    table = materialize(features.encode_features(stages["concert_features"]))
+    rows = dict.fromkeys((*features.STAGES, "feature_table"), table.count())
+    # Tickets and concerts are attached together.
+    watched = {name: "concert_features" if name == "ticket_features" else name for name in stages}
+    if any(watch.rows(watched[name]) != rows[name] for name in stages):
+        log.warning("parts of the run were repeated; counting each stage by itself")
+        frames = features.stage_frames(t)
+        counts = profile.null_profile(frames, name_col="stage").collect()
+        nulls = {name: {r.column: r.nulls for r in counts if r.stage == name} for name in frames}
+        rows |= {name: frame.count() for name, frame in frames.items()}
+    else:
+        nulls = {name: {c: watch.nulls(watched[name])[c] for c in df.columns} for name, df in stages.items()}
+    nulls["feature_table"] = {r.column: r.nulls for r in profile.column_nulls(table, "feature_table").collect()}
+    return rows, nulls
+
+
 def stage_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column after each feature stage."""
-    t = tables(spark, tables_dir)
-    stages = features.stage_frames(t)
-    stages["feature_table"] = features.encode_features(stages["concert_features"])
-    return profile.null_profile(stages, name_col="stage")
+    _, nulls = _stage_counts(tables(spark, tables_dir))
+    found = [(stage, column, n) for stage, columns in nulls.items() for column, n in columns.items()]
+    return spark.createDataFrame(found, "stage string, column string, nulls bigint")
 
 
 def shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of each input and each feature stage."""
     t = tables(spark, tables_dir)
-    stages = features.stage_frames(t)
-    stages["feature_table"] = features.encode_features(stages["concert_features"])
-    return profile.shape_profile({**t, **stages})
+    rows, nulls = _stage_counts(t)
+    stages = [(stage, rows[stage], len(columns), ",".join(columns)) for stage, columns in nulls.items()]
+    return profile.shape_profile(t).unionByName(spark.createDataFrame(stages, "name string, rows bigint, n_columns int, columns string"))
 
 
 def join_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +424,7 @@ def score_labelled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_fold_predictions_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out logistic predictions for every row, one fit per fold."""
-    folded = folded_matrix(_feature_rows(spark, tables_dir))
+    folded = materialize(folded_matrix(_feature_rows(spark, tables_dir)))
     return modeling.out_of_fold(folded, _logistic_fit, modeling.PenalisedLogisticModel).select(
         "account_id", "label", "fold", "probability", "prediction"
     )
@@ -418,7 +438,7 @@ def calibration_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold accuracy of the penalised logistic regression."""
-    folded = folded_matrix(_feature_rows(spark, tables_dir))
+    folded = materialize(folded_matrix(_feature_rows(spark, tables_dir)))
     return modeling.cross_validate(folded, _logistic_fit, "logistic_regression", modeling.PenalisedLogisticModel)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from compare import data_dir
 from encore.operators import summaries
-from encore.plans import features
+from encore.plans import features, jobs
 from encore.sources.tables import load_tables
 
 
@@ -33,3 +33,13 @@ def test_ticket_scan_reads_only_needed_columns(tables):
     first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("HashAggregate" in line for line in lines[first_exchange + 1 :])
 
+
+
+def test_summary_jobs_read_their_columns_from_the_source(spark):
+    plan = _plan(jobs.ticket_summary(spark, data_dir("sf0.001")))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "sf0.001/tickets.parquet" in scan and "marketing_source" not in scan
+
+
+def test_distinct_counts_copy_no_rows(tables):
+    assert "Expand" not in _plan(summaries.ticket_history(tables["tickets"], tables["concerts"]))

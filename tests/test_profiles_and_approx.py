@@ -4,7 +4,7 @@ their stated laws."""
 import pytest
 
 from compare import data_dir
-from encore.operators import encoding, summaries
+from encore.operators import encoding, profile, summaries
 from encore.plans import features, jobs
 from encore.sources.tables import load_tables
 
@@ -78,3 +78,19 @@ def test_ticket_summary_by_cutoff_monotone(spark, tables):
             assert rows.get((cutoff - 1, account), 0) <= n
     at_2014 = {r.account_id: r for r in summaries.ticket_summary(tables["tickets"]).collect()}
     assert {a for c, a in rows if c == 2014} == set(at_2014)
+
+
+def test_stage_profiles_from_one_run_equal_those_of_each_stage(spark, tables):
+    frames = features.stage_frames(tables)
+    frames["feature_table"] = features.encode_features(frames["concert_features"])
+    want = {(r.stage, r.column): r.nulls for r in profile.null_profile(frames, name_col="stage").collect()}
+    assert {(r.stage, r.column): r.nulls for r in jobs.stage_null_profile(spark, data_dir("odd")).collect()} == want
+    shapes = sorted(tuple(r) for r in profile.shape_profile({**tables, **frames}).collect())
+    assert sorted(tuple(r) for r in jobs.shape_profile(spark, data_dir("odd")).collect()) == shapes
+
+
+def test_stages_run_once_for_their_counts(spark, tables, monkeypatch):
+    """Without repeated tasks no stage is computed by itself."""
+    monkeypatch.setattr(profile, "null_profile", lambda *_, **__: pytest.fail("a stage was computed again"))
+    rows, nulls = jobs._stage_counts(tables)
+    assert set(rows) == set(nulls) and len(set(rows.values())) == 1
