@@ -6,10 +6,10 @@ Every job reads whole tables and returns one row per document, page or match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, language, main_text, pieces, quality, search, sharding, simhash, substrings, urls
+from encore.llm import decontamination, language, main_text, personal_data, pieces, quality, search, sharding, simhash, substrings, urls
 
 # Which sites are known; the classifier judges the rest.
 URL_RULES = (
@@ -101,3 +101,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language.fit(docs.where(~held_out))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: how much of each kind its pattern
+    finds, a digest of these finds, and all finds as ``kind:start:end``."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -4,7 +4,8 @@ Vectors are summarised in segments at several resolutions.  With the segment
 means and deviations of two vectors, Cauchy-Schwarz bounds their distance from
 below; candidates whose bound cannot reach a query's k-th best so far drop
 out, coarse segments first, and only the survivors are compared exactly.
-Queries come in blocks of a fixed size that are broadcast one after another.
+Queries come in blocks of a fixed size: each is broadcast, its matches are
+written, and its memory is freed before the next one.
 """
 
 from __future__ import annotations
@@ -17,12 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.vectors import batches_of, blocks_of, usable
 from encore.session import materialize
 
-# Numbers in one broadcast block of queries.
-BLOCK_NUMBERS = 1 << 20
-_CANDIDATES = 2048
-
 
 def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of the segments, scaled by the root of the
@@ -86,27 +84,9 @@ class QueryBlock:
         return rows, cols
 
 
-def _usable(vectors: DataFrame, id: str, vector: str) -> DataFrame:
-    """Rows with an id and a vector of finite numbers, as doubles."""
-    rows = vectors.select(F.col(id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
-
-
-def _vectors(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors, apart for each dimension, in small blocks."""
-    ids, column = batch.column("id").to_numpy(), batch.column("vector")
-    sizes, flat = np.diff(column.offsets.to_numpy()), column.flatten().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    for d in np.unique(sizes):
-        for at in np.array_split(np.flatnonzero(sizes == d), (sizes == d).sum() // _CANDIDATES + 1):
-            if len(at):
-                yield ids[at], flat[starts[at][:, None] + np.arange(d)]
-
-
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int, *, id: str = "vec_id", vector: str = "embedding", scale: float | None = None) -> DataFrame:
     """For each row of ``queries`` its ``k`` highest inner products with the
-    rows of ``vectors`` other than itself: ``query_id``, ``rank`` (from 1),
+    rows of ``vectors`` with another id: ``query_id``, ``rank`` (from 1),
     the match's ``id`` and ``score``, ties to the smaller id.
 
     ``scale``: components count as ``floor(scale * x)``; scores are then whole
@@ -115,17 +95,13 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, *, id: str = "ve
     compared with those of their own dimension only.  With fewer than ``k``
     candidates all are returned.
     """
-    whole = (lambda df: df.withColumn("vector", F.transform("vector", lambda x: F.floor(x * F.lit(float(scale))).cast("double")))) if scale else (lambda df: df)
-    candidates, asked = materialize(whole(_usable(vectors, id, vector))), materialize(whole(_usable(queries, id, vector)))
     session = vectors.sparkSession
+    candidates, asked = materialize(usable(vectors, id, vector, scale)), materialize(usable(queries, id, vector, scale))
     found = []
-    for dims, count in asked.groupBy(F.size("vector")).count().orderBy(F.size("vector")).collect():
-        blocks = -(-count * dims // BLOCK_NUMBERS)
-        for i in range(blocks):
-            block = asked.where((F.size("vector") == dims) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == i)).toArrow()
-            if block.num_rows:
-                ids, own = next(_whole(block.combine_chunks(), dims))
-                found.append(_search(candidates, session.sparkContext.broadcast(QueryBlock(ids, own, k))))
+    for block, own in blocks_of(asked):
+        shared = session.sparkContext.broadcast(QueryBlock(block["id"].to_numpy(), own, k))
+        found.append(materialize(_search(candidates, shared)))
+        shared.destroy()
     if not found:
         found = [session.createDataFrame([], "query_id bigint, id bigint, score double")]
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -133,18 +109,13 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, *, id: str = "ve
     return ranked.select("query_id", "rank", F.col("id").alias(id), F.col("score").cast("bigint" if scale else "double").alias("score"))
 
 
-def _whole(table: pa.Table, dims: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    column = table["vector"].combine_chunks()
-    yield table["id"].to_numpy(), column.flatten().to_numpy().reshape(-1, dims)
-
-
 def _search(candidates: DataFrame, shared) -> DataFrame:
     """The best matches of one block of queries in each partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = shared.value
         dims = block.vectors.shape[1]
-        ids, scores = block.search((i, v) for batch in batches for i, v in _vectors(batch) if v.shape[1] == dims)
+        ids, scores = block.search((batch.column("id").to_numpy()[i], v) for batch in batches for i, v in batches_of(batch, dims))
         real = scores > -np.inf
         query = np.broadcast_to(block.ids[:, None], ids.shape)
         yield pa.RecordBatch.from_arrays([pa.array(query[real]), pa.array(ids[real]), pa.array(scores[real])], names=["query_id", "id", "score"])
