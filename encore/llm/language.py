@@ -17,7 +17,10 @@ UNKNOWN = "und"
 BITS = 15
 # Labelled documents of each language that the model learns from, about.
 TRAINING_DOCUMENTS = 4000
-_OTHER = re.compile(r"[\W\d_]+")
+# Number signs such as fractions and Roman numerals, which count as word
+# characters.  None lies beyond the first two planes.
+_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_OTHER = re.compile(rf"[\W\d_{_SIGNS}]+")
 
 
 def ngrams(items: list[bytes], bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:

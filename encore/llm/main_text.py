@@ -35,17 +35,24 @@ _FURNITURE = frozenset("aside button datalist dialog footer form head iframe inp
 _BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html iframe li main menu nav object ol option p pre search section select summary table tbody td template textarea tfoot th thead title tr ul".split()
 )
+_HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that a new one of their kind or of the given kinds closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-# Words in an element's class, id or role that mark page furniture.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|byline-share|comments?|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promotion|related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Words in a class, id or role that mark page furniture: anywhere, and those that
+# do so outside the article only.  A name counts if it has no words but these and
+# the ones for places and boxes, so "related-work" is no mark.
+_CLEAR = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising breadcrumb breadcrumbs comment comments disqus footer menu nav navbar navigation newsletter pagination promo promotion replies share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+_MARKS = _CLEAR | frozenset("banner consent contentinfo cookie cookies header modal notice notices popup related search widget".split())
+_PLACES = frozenset("area bar block bottom box buttons container content form global inner item items left links list main outer page primary right secondary section site top wrap wrapper".split())
+_WORD = re.compile(r"[a-z]+")
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+# A slash that closes the tag, not one that ends an unquoted value.
+_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>?|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)>?|[^<]+|<""",
     re.I | re.S,
@@ -58,6 +65,7 @@ class Block:
 
     furniture: bool
     article: bool
+    tag: str = ""
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -70,7 +78,9 @@ def _is_furniture(tag: str, more: str, article: bool) -> bool:
         return True
     if not more or tag in ("html", "body", "article", "main"):
         return False
-    return bool(_HIDDEN.search(more)) or any(_MARKS.search("".join(m.groups(""))) for m in _NAMED.finditer(more))
+    marks = _CLEAR if article else _MARKS
+    names = (_WORD.findall(name.lower()) for m in _NAMED.finditer(more) for name in "".join(m.groups("")).split())
+    return bool(_HIDDEN.search(more)) or any(not marks.isdisjoint(words) and all(w in marks or w in _PLACES for w in words) for words in names)
 
 
 def blocks(html: str) -> list[Block]:
@@ -103,14 +113,14 @@ def blocks(html: str) -> list[Block]:
                 inside.pop()
             _, furniture, article, link = inside[-1]
             article |= tag in ("article", "main")
-            if not m[0].endswith("/>") or tag in _BLOCKS:
+            if tag in _BLOCKS or not _CLOSED.search(m["more"]):
                 inside.append((tag, furniture or _is_furniture(tag, m["more"], article), article, link or tag == "a"))
         if tag in _BLOCKS:
             found.append(now)
-            now = Block(*inside[-1][1:3])
+            now = Block(*inside[-1][1:3], inside[-1][0])
         elif inside[-1][1] != now.furniture:  # an inline element may be furniture too
             found.append(now)
-            now = Block(*inside[-1][1:3])
+            now = Block(*inside[-1][1:3], inside[-1][0])
     return [b for b in [*found, now] if b.text()]
 
 
@@ -120,15 +130,15 @@ def _judged(block: Block, text: str) -> bool | None:
     if block.furniture:
         return False
     links = block.linked / max(1, len("".join(text.split())))
+    if links > 0.5:
+        # A linked headline is no menu, nor is a paragraph of an article.
+        return None if block.tag in _HEADLINES or block.article and (links < 1 or block.tag == "p") else False
     words = [w.strip(".,;:!?()\"'").lower() for w in text.split()]
     stop = sum(w in STOP_WORDS for w in words) / len(words)
-    if links > 0.5:
-        return None if block.article and links < 1 else False
-    if len(text) < 70:
-        return None
-    if stop >= 0.2 and links < 0.2:
+    if len(text) >= 70 and stop >= 0.2 and links < 0.2:
         return True
-    return None if stop >= 0.1 or block.article else False
+    # Without links it may be text in another language.
+    return None if len(text) < 70 or stop >= 0.1 or links == 0 or block.article else False
 
 
 def main_text(html: str) -> str:
@@ -146,7 +156,9 @@ def main_text(html: str) -> str:
     for x in reversed(first):
         label = x if x is not None else label
         after.append(label)
-    kept = [x if x is not None else marked or bool(p) or bool(n) for x, p, n in zip(first, before, reversed(after))]
+    # Where nothing is surely main text, what may be counts.
+    doubt = marked or True not in first
+    kept = [x if x is not None else doubt or bool(p) or bool(n) for x, p, n in zip(first, before, reversed(after))]
     return "\n".join(t for (_, t), k in zip(found, kept) if k)
 
 

@@ -47,7 +47,9 @@ def permuted(number: Column, count: int, seed: int = 0) -> Column:
     if not spare:
         return first
     # A cycle meets each spare cell once, so this many further steps lead back.
-    return F.aggregate(F.sequence(F.lit(1), F.lit(spare)), first, lambda x, _: F.when(x < count, x).otherwise(network(x)))
+    # Only the few numbers outside the range take them.
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(spare)), first, lambda x, _: F.when(x < count, x).otherwise(network(x)))
+    return F.when(first < count, first).otherwise(walk)
 
 
 def numbered(rows: DataFrame, number: str = "row_number") -> DataFrame:

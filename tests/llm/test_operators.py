@@ -140,6 +140,13 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert sharding.assign_shards(rows.limit(0), 10).count() == 0
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 1009, 10_007])
+def test_permutation_walks_back_into_the_range(spark, count):
+    left, right = sharding._sides(count)
+    got = spark.range(count).select(sharding.permuted(F.col("id"), count, 3).alias("p")).collect()
+    assert sorted(r.p for r in got) == list(range(count)) and (count < 1000 or left * right > count)
+
+
 def test_top_matches_equal_brute_force(spark):
     r = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(np.repeat(r.normal(size=(150, 40)), 2, axis=0))]
@@ -166,12 +173,34 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert found[1] == "A & B\nOne two three.\nFour." and found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize(
+    "article, want",
+    [
+        ("<h1><a href=/x>My Title</a></h1><p>Body of it.", "My Title\nBody of it."),
+        ("<div class=related-work><p>What others did.</div><p id=notice>Mind the gap.", "What others did.\nMind the gap."),
+        ("<p>Text.<div class='comments list'><p>I like it.</div><div class=ad>Buy!</div><ul><li><a href=/>Home</a></ul>", "Text."),
+    ],
+)
+def test_articles_lose_clear_furniture_only(article, want):
+    # Made-up pages.
+    assert main_text.main_text(f"<body><nav><a href=/>Home</a></nav><article>{article}</article><footer>F</footer>") == want
+
+
+def test_rules_find_the_text_of_pages_without_an_article():
+    # A made-up page; one paragraph is in a language without known short words.
+    long = "The house was on the hill and it had a view of the river that they all liked to see in the morning."
+    other = "Talo seisoi mäellä, josta avautui näkymä joelle; kaikki katselivat sitä mielellään aamuisin."
+    page = f"<nav><a href=/>Home</a></nav><div class=ad>Buy!</div><div><h1>Short title</h1><p>{long}<p>{other}<p>Two words.<p>{long}</div><div><a href=/a>More</a> <a href=/b>Others</a></div><footer>{long}</footer>"
+    assert main_text.main_text(page) == "\n".join(["Short title", long, other, "Two words.", long])
+    assert main_text.main_text("<div>Hello there.</div><footer>F</footer>") == "Hello there."
+
+
 def test_languages_of_held_out_texts(spark):
     r = random.Random(6)
     # Made-up texts from a few words of each language.
     some = {"en": "the house was there with them when morning came", "de": "das haus war nicht schön und wir gehen heute", "fr": "la maison était très belle avec les enfants"}
     rows = [(i, " ".join(r.choice(some[k].split()) for _ in range(12)), k) for i in range(90) for k in some]
-    table = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !", None), (902, "½ ² Ⅷ", None)], "doc_id long, text string, lang string")
     model = language.fit(table.where("doc_id % 3 > 0"))
     found = language.identify(table.where("doc_id % 3 = 0 or doc_id > 899"), model)
     assert found.where("doc_id < 900 and lang <> lang_pred").count() == 0
