@@ -26,6 +26,10 @@ from encore.llm.batches import map_batches, named, portions, texts
 SPACE = "▁"
 _CHUNK = re.compile(" *[^ ]+| +")
 _NONE = np.int64(1 << 40)
+_GONE = -1
+# Longer words merge pair by pair; rounds over a whole word would take a time
+# that grows with its square.
+LONG_WORD = 4096
 
 # Words whose pieces a task remembers, and the longest word it remembers.
 KEPT_WORDS = 400_000
@@ -60,7 +64,7 @@ class PieceVocabulary:
             raise ValueError("the model has pieces that go on after a space")
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_ready", "_known")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_ready", "_known", "_joins", "_ranks")}
 
     def _prepare(self) -> None:
         """Tables derived from the pieces, made once in each process."""
@@ -91,6 +95,7 @@ class PieceVocabulary:
             if len(p) == 1:
                 self.char[ord(p)] = i
         self._slots(pairs)
+        self._joins, self._ranks = pairs, self.rank.tolist()
         self.surface = np.array([b"" if i in self.hidden else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)], object)
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
@@ -152,6 +157,12 @@ class PieceVocabulary:
             out[inner] = np.where(word[i] == word[i + 1], self._merged(sym[i], sym[i + 1]), -1)
             return out
 
+        long = np.flatnonzero(lengths > LONG_WORD)
+        if len(long):
+            ends = np.cumsum(lengths)
+            ordered |= {k: self._merge_in_order(sym[ends[k] - lengths[k] : ends[k]].tolist()) for k in long.tolist()}
+            short = np.repeat(lengths <= LONG_WORD, lengths)
+            sym, word = sym[short], word[short]
         made = joined(sym, word, np.arange(len(sym)))
         r = rank[made]
         while len(sym):
@@ -203,36 +214,37 @@ class PieceVocabulary:
         return [i for s in symbols for i in ([s] if s < n else [self.bytes[b] for b in chr(s - n).encode("utf-8", "surrogatepass")])]
 
     def _merge_in_order(self, sym: list[int]) -> list[int]:
-        """Merges one pair at a time: the best ranked, of these the leftmost."""
-        after, before, gone = list(range(1, len(sym) + 1)), list(range(-1, len(sym) - 1)), [False] * len(sym)
-        heap: list[tuple[int, int, int, int, int]] = []
-
-        def offer(a: int, b: int, made: int) -> None:
-            if made >= 0:
-                heapq.heappush(heap, (int(self.rank[made]), a, sym[a], sym[b], made))
-
-        known: dict[tuple[int, int], int] = {}
-
-        def make(a: int, b: int) -> int:
-            key = (sym[a], sym[b])
-            if key not in known:
-                known[key] = int(self._merged(np.array([key[0]]), np.array([key[1]]))[0])
-            return known[key]
-
-        for i in range(len(sym) - 1):
-            offer(i, i + 1, make(i, i + 1))
-        while heap:
-            _, a, left, right, made = heapq.heappop(heap)
-            b = after[a]
-            if gone[a] or b >= len(sym) or sym[a] != left or sym[b] != right:
+        """Merges one pair at a time: the best ranked, of these the leftmost.
+        The places of all pairs wait in the order of their merging, so each
+        merge costs the same however long the word is."""
+        n = len(sym)
+        row = np.array(sym, np.int64)
+        joins, base, piece_rank = self._joins.get, len(self.pieces) + 0x110000, self._ranks
+        made = [*self._merged(row[:-1], row[1:]).tolist(), -1]
+        # The rank of the pair that begins at each place; without one, it is _NONE.
+        none = int(_NONE)
+        order = [piece_rank[m] if m >= 0 else none for m in made]
+        waiting = [(r << 32) + i for i, r in enumerate(order) if r < none]
+        heapq.heapify(waiting)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        while waiting:
+            r, i = divmod(heapq.heappop(waiting), 1 << 32)
+            if order[i] != r:
                 continue
-            sym[a], gone[b], after[a] = made, True, after[b]
-            if after[b] < len(sym):
-                before[after[b]] = a
-                offer(a, after[a], make(a, after[a]))
-            if before[a] >= 0:
-                offer(before[a], a, make(before[a], a))
-        return [s for s, g in zip(sym, gone) if not g]
+            gone = after[i]
+            sym[i], order[gone], after[i] = made[i], _GONE, after[gone]
+            if after[i] < n:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left < 0:
+                    continue
+                right, order[left] = after[left], none
+                m = joins(sym[left] * base + sym[right], -1) if right < n else -1
+                if m >= 0:
+                    made[left], order[left] = m, piece_rank[m]
+                    if piece_rank[m] < none:
+                        heapq.heappush(waiting, (piece_rank[m] << 32) + left)
+        return [s for s, r in zip(sym, order) if r != _GONE]
 
     def forget(self) -> None:
         """Frees the memory of the known words."""

@@ -5,6 +5,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -121,6 +122,8 @@ def test_pieces_equal_the_library_and_round_trip(spark, docs):
     r = random.Random(4)
     odd = ["", " ", "  a", "a  b ", "\n\nab", "▁x", "<s> <0x0A>", "a\x00b", "𐍈", "a" * 999, " " * 300 + "x", "return" * 90]
     odd += ["".join(r.choice("abcdrnte  ▁\n") for _ in range(r.randint(1, 200))) for _ in range(300)]
+    # Longer than any word that merges in rounds.
+    odd += ["a" * 9001, "".join(r.choice("abcdrnte▁\n") for _ in range(20_000)), " " * 5000 + "x"]
     found = vocabulary.encode(odd)
     assert [f.tolist() for f in found] == library.encode(odd)
     assert vocabulary.decode(found) == library.decode(library.encode(odd))
@@ -128,6 +131,14 @@ def test_pieces_equal_the_library_and_round_trip(spark, docs):
     assert again.where("coalesce(text, '') <> decoded").count() == 0
 
 
+def test_endless_words_are_encoded_soon():
+    vocabulary, r = pieces.PieceVocabulary(), random.Random(8)
+    vocabulary.encode(["warm up"])
+    begin = time.time()
+    found = vocabulary.encode(["".join(r.choice("etaoinshrdlu0123") for _ in range(200_000))])
+    assert len(found[0]) > 50_000 and time.time() - begin < 6
+
+
 def test_shards_are_even_gapless_and_reproducible(spark):
     rows = spark.createDataFrame([(i // 2 if i % 7 else None,) for i in range(1003)], "key long")
     found = sharding.assign_shards(rows, 10, seed=3)
