@@ -9,7 +9,7 @@ volume than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +77,16 @@ def subscription_summary(subscriptions: DataFrame, key: str = "account_id") -> D
         .groupBy(key, "season")
         .agg(F.sum("no_seats").alias("_seats"))
     )
-    return per_season.groupBy(key).agg(
+    return per_season.groupBy(key).agg(*_subscription_aggregates())
+
+
+def _subscription_aggregates() -> list[Column]:
+    """The measures over an account's rows per season."""
+    return [
         F.coalesce(F.sum("_seats"), F.lit(0)).cast("bigint").alias("total_seats"),
         F.count("season").alias("num_seasons"),
         F.max("season").alias("last_season"),
-    )
+    ]
 
 
 def ticket_fields(tickets: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -184,96 +189,73 @@ def ticket_summary(
     return rows.groupBy(key).agg(*ticket_measures(distinct))
 
 
-def ticket_summary_by_cutoff(
-    tickets: DataFrame,
-    cutoffs=(2010, 2011, 2012, 2013, 2014),
-    key: str = "account_id",
-) -> DataFrame:
-    """The ten ticket measures as of each cutoff, one row per (cutoff, account)
-    that has a kept row at that cutoff.
+def _kept_by(cutoffs: Iterable[int], year: Column) -> Column:
+    """The cutoffs that keep a row of that start year."""
+    return F.filter(F.array(*[F.lit(c) for c in sorted(cutoffs)]), lambda c: year.isNull() | (year < c))
 
-    A row with start year y is kept by every cutoff above y, and a row with
-    an unknown year by all of them.  Instead of copying each ticket once per
-    cutoff, the tickets are aggregated once, with four grouping sets:
 
-    * (account, start year): rows, seat sum and count, maxima and flag sum,
-      which add up over the years a cutoff keeps;
-    * (account, season), (account, location), (account, set_no): the
-      earliest start year of the value (unknown counts as earliest), since a
-      value is counted at a cutoff exactly when its earliest row is kept.
+def _measures_by_cutoff(rows: DataFrame, cutoffs: Iterable[int], key: str, once: Column | None, texts: tuple[str, ...] = ()) -> DataFrame:
+    """The ticket measures of ``rows`` as of each cutoff, from one aggregation.
 
-    Only these grouped rows are tagged with the cutoffs that keep them and
-    summed per (cutoff, account).
+    The rows are reduced to one per account and start year, with sums, maxima
+    and the sets of distinct values.  A cutoff keeps whole years, so only these
+    few rows are copied to the cutoffs that keep them and put together there.
+    ``texts`` are counted too: the rows where the first is known, as ``_known``,
+    and the distinct values of each.
     """
-    cutoffs = sorted(cutoffs)
-    rows = _ticket_rows(tickets, max(cutoffs), key)
-    year = F.col("season_start_year")
-    grouped = rows.groupingSets(
-        [[key, "season_start_year"], [key, "season"], [key, "location"], [key, "set_no"]],
-        key,
-        "season_start_year",
-        "season",
-        "location",
-        "set_no",
-    ).agg(
-        F.grouping_id().alias("_set"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("no_seats").alias("_seat_sum"),
-        F.count("no_seats").alias("_seat_rows"),
-        F.max("price_level_number").alias("_max_price"),
-        F.max("is_multiple_ticket").alias("_any_multiple"),
-        F.sum("is_multiple_ticket").alias("_multiple_rows"),
-        F.count_if(year.isNull()).alias("_unknown_years"),
-        F.min(year).alias("_min_year"),
+    counted = (lambda c: c) if once is None else (lambda c: F.when(once, c))
+    values = ("season", "location", "set_no", *texts)
+    by_year = rows.groupBy(key, "season_start_year").agg(
+        F.count(counted(F.lit(1))).alias("_rows"),
+        F.sum(counted(F.col("no_seats"))).alias("_seats"),
+        F.count(counted(F.col("no_seats"))).alias("_seat_rows"),
+        F.max("price_level_number").alias("_price"),
+        F.max("is_multiple_ticket").alias("_multiple"),
+        F.sum(counted(F.col("is_multiple_ticket"))).alias("_multiple_rows"),
+        F.count(F.lit(1)).alias("_joined"),
+        *[F.count(c).alias("_known") for c in texts[:1]],
+        *[F.collect_set(c).alias(f"_{c}") for c in values],
     )
-    # grouping_id bits, high to low: key, season_start_year, season, location, set_no
-    # (a set bit means the column is not in the grouping set).
-    set_ids = {"year": 0b00111, "season": 0b01011, "location": 0b01101, "set_no": 0b01110}
-
-    def kept_by(first_year: Column) -> Column:
-        return F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: first_year.isNull() | (first_year < c))
-
-    by_year = grouped.where(F.col("_set") == set_ids["year"])
-    measures = (
-        by_year.select(F.explode(kept_by(year)).alias("cutoff"), *by_year.columns)
+    several = lambda c: F.size(F.array_distinct(F.flatten(F.collect_list(f"_{c}")))).cast("bigint")
+    return (
+        by_year.withColumn("cutoff", F.explode(_kept_by(cutoffs, F.col("season_start_year"))))
         .groupBy("cutoff", key)
         .agg(
             F.sum("_rows").alias("total_ticket_orders"),
-            F.coalesce(F.sum("_seat_sum"), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
-            F.try_divide(F.sum("_seat_sum").cast("double"), F.sum("_seat_rows")).alias("avg_seats_per_order"),
+            F.coalesce(F.sum("_seats"), F.lit(0)).cast("bigint").alias("total_seats_ticket"),
+            F.try_divide(F.sum("_seats").cast("double"), F.sum("_seat_rows")).alias("avg_seats_per_order"),
+            several("season").alias("ticket_season_count"),
+            several("location").alias("locations_visited"),
+            several("set_no").alias("sets_attended"),
             F.max("season_start_year").alias("last_ticket_season"),
-            F.max("_max_price").alias("max_price_level"),
-            F.max("_any_multiple").alias("any_multiple_tickets"),
+            F.max("_price").alias("max_price_level"),
+            F.max("_multiple").alias("any_multiple_tickets"),
             (F.sum("_multiple_rows") / F.sum("_rows")).alias("share_multiple_tickets"),
+            F.sum("_joined").alias("_joined_rows"),
+            *[F.sum("_known").alias("_known") for _ in texts[:1]],
+            *[several(c).alias(f"_{c}") for c in texts],
         )
     )
-    distinct_names = {"season": "ticket_season_count", "location": "locations_visited", "set_no": "sets_attended"}
-    present = F.lit(False)
-    for c in distinct_names:
-        present = F.when(F.col("_set") == set_ids[c], F.col(c).isNotNull()).otherwise(present)
-    values = grouped.where(present)
-    first_year = F.when(F.col("_unknown_years") > 0, F.lit(None)).otherwise(F.col("_min_year"))
-    measure = F.when(F.col("_set") == set_ids["season"], F.lit("ticket_season_count")).when(
-        F.col("_set") == set_ids["location"], F.lit("locations_visited")
-    ).otherwise(F.lit("sets_attended"))
-    counts = (
-        values.select(key, measure.alias("_measure"), F.explode(kept_by(first_year)).alias("cutoff"))
+
+
+def ticket_summary_by_cutoff(
+    tickets: DataFrame,
+    cutoffs=(2010, 2011, 2012, 2013, 2014),
+    key: str = "account_id",
+) -> DataFrame:
+    """The ten ticket measures as of each cutoff, one row per (cutoff, account)
+    that has a kept row at that cutoff.  The tickets are read once."""
+    return _measures_by_cutoff(_ticket_rows(tickets, max(cutoffs), key), cutoffs, key, None).select("cutoff", key, *TICKET_MEASURES)
+
+
+def subscription_summary_by_cutoff(subscriptions: DataFrame, cutoffs: Iterable[int], key: str = "account_id") -> DataFrame:
+    """:func:`subscription_summary` over the seasons before each cutoff and
+    those of unknown year, with a column ``cutoff``, from one reading."""
+    per_season = subscriptions.where(F.col(key).isNotNull()).groupBy(key, "season").agg(F.sum("no_seats").alias("_seats"))
+    return (
+        per_season.withColumn("cutoff", F.explode(_kept_by(cutoffs, season_start_year("season"))))
         .groupBy("cutoff", key)
-        .pivot("_measure", list(distinct_names.values()))
-        .agg(F.count(F.lit(1)))
-    )
-    joined = measures.join(counts, ["cutoff", key], "left")
-    return joined.select(
-        F.col("cutoff").cast("int").alias("cutoff"),
-        key,
-        F.col("total_ticket_orders").cast("bigint").alias("total_ticket_orders"),
-        "total_seats_ticket",
-        "avg_seats_per_order",
-        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in distinct_names.values()],
-        "last_ticket_season",
-        "max_price_level",
-        "any_multiple_tickets",
-        "share_multiple_tickets",
+        .agg(*_subscription_aggregates())
     )
 
 
@@ -384,6 +366,17 @@ def ticket_history(
     return history.select(key, *TICKET_MEASURES, *_concert_columns())
 
 
+def ticket_history_by_cutoff(tickets: DataFrame, concerts: DataFrame, cutoffs: Iterable[int], key: str = "account_id") -> DataFrame:
+    """:func:`ticket_history` as of each cutoff, with a column ``cutoff``, from
+    one reading of the tickets."""
+    joined = join_catalog(_ticket_rows(tickets, max(cutoffs), key), concerts, mark_primary=True)
+    found = _measures_by_cutoff(joined, cutoffs, key, F.col("_primary"), ("concert_name", "who", "what"))
+    renamed = found.withColumnsRenamed(
+        {"_known": "known_concert_orders", "_concert_name": "unique_concert_names", "_who": "unique_performers", "_what": "unique_programs"}
+    )
+    return renamed.select("cutoff", key, *TICKET_MEASURES, *_concert_columns())
+
+
 ZIP_ATTRIBUTES = (
     "zipcodetype",
     "city",

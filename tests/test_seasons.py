@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, data_dir
+from compare import assert_same, data_dir, normalise
 from encore.plans import features, jobs, seasons
 from encore.plans import reference_sql as sql
 from encore.sources.tables import load_tables
@@ -23,6 +23,15 @@ def test_matches_reference(spark, job, statement, scale):
     assert_same(job(spark, data_dir(scale)), statement, data_dir(scale))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tables_of_several_seasons_equal_those_built_one_by_one(spark, scale):
+    t = load_tables(spark, data_dir(scale))
+    for season, rows in seasons.features_by_season(t, (2014, 2011)).items():
+        want = seasons.features_as_of(t, season)
+        assert rows.dtypes == want.dtypes
+        assert normalise([tuple(r) for r in rows.collect()]) == normalise([tuple(r) for r in want.collect()])
+
+
 def test_area_under_the_curve_counts_ties_half(spark):
     rng = np.random.default_rng(1)
     rows = [(int(rng.integers(2)), float(rng.integers(8)) / 8) for _ in range(200)]
