@@ -31,8 +31,7 @@ log = logging.getLogger(__name__)
 INPUTS = ("train", "accounts", "subscriptions", "tickets", "concerts", "zipcodes")
 
 
-# How the organisation exports its tables.  Quoted line breaks make each file one
-# task, so large tables should come in many files.
+# How the organisation exports its tables: fields may hold line breaks.
 TEXT_FILES = {name: {"multi_line": True} for name in INPUTS} | {"accounts": {"multi_line": True, "encoding": "ISO-8859-1"}}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from encore.functions.columns import null_if_token, parse_number
+from encore.sources.records import read_records
 
 
 def read_raw_csv(
@@ -20,23 +21,26 @@ def read_raw_csv(
     path: str,
     encoding: str = "UTF-8",
     multi_line: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """Read a headed CSV as all-text columns.
 
-    ``multi_line`` must be on when quoted fields contain line breaks; it makes
-    each file a single split, so keep it off for large fact tables.  Latin-1
-    files need ``encoding='ISO-8859-1'``.
+    ``multi_line`` must be on when quoted fields contain line breaks; large
+    files are still read by many tasks.  ``in_order`` keeps the rows where
+    their position in the file can be told; with ``multi_line`` each file is then
+    one task.  Latin-1 files need ``encoding='ISO-8859-1'``.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("encoding", encoding)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    options = {"escape": '"', "emptyValue": ""}
+    reader = spark.read.options(header=True, inferSchema=False, encoding=encoding, **options)
+    if not multi_line or in_order:
+        return reader.option("multiLine", multi_line).csv(path)
+    names = reader.csv(path).columns
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    utf8 = encoding.upper() in ("UTF-8", "UTF8")
+    text = F.make_valid_utf8(F.col("record").cast("string")) if utf8 else F.decode("record", encoding)
+    text = F.regexp_replace(text, "\r$", "")
+    rows = read_records(spark, path).select(text.alias("text")).where("text <> ''")
+    return rows.select(F.from_csv("text", schema, options).alias("row")).select("row.*").toDF(*names)
 
 
 def infer_types(df: DataFrame, cols: list[str]) -> dict[str, str]:

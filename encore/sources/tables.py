@@ -176,8 +176,9 @@ def read_table(
     elif fmt == "csv":
         from encore.sources.csv import infer_types, read_raw_csv
 
-        raw = read_raw_csv(spark, path, **csv_options)
-        if "row_id" in spec.required and "row_id" not in [normalise_name(c) for c in raw.columns]:
+        in_order = "row_id" in spec.required
+        raw = read_raw_csv(spark, path, in_order=in_order, **csv_options)
+        if in_order and "row_id" not in [normalise_name(c) for c in raw.columns]:
             # The postal export has no position column: derive it from file order.
             raw = with_file_position(raw)
         raw = raw.toDF(*[normalise_name(c) for c in raw.columns])

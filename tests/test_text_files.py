@@ -1,5 +1,6 @@
 """The feature table from six text files equals the one from Parquet."""
 
+import csv
 import os
 
 import pandas as pd
@@ -42,3 +43,28 @@ def test_types_from_values(spark):
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     found = csv_io.infer_types(df, df.columns)
     assert found == {"a": "double", "b": "string", "c": "boolean", "d": "double", "e": "double"}
+
+
+def _made_up_records(n):
+    """Fields with quotes, commas and line breaks, some of them very long."""
+    for i in range(n):
+        broken = "\n".join(["x" * (i % 13)] * (1 + i % 4))
+        yield f"{i:05d}", [broken, f'say "{i}",\r\nplease', "", "plain", "\xe9\n\n\xe9" * (300 if i % 97 == 0 else 1)][i % 5], str(i % 3)
+
+
+def test_quoted_line_breaks_across_splits(spark, scratch):
+    """Many tasks read one file and find the records of a single reader."""
+    rows = list(_made_up_records(3000))
+    for part, end in (("a", "\n"), ("b", "\r\n")):
+        with open(os.path.join(scratch, f"{part}.csv"), "w", encoding="latin-1", newline="") as out:
+            writer = csv.writer(out, lineterminator=end)
+            writer.writerow(["id", "free.text", "n"])
+            writer.writerows((part + i, t, n) for i, t, n in rows)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = csv_io.read_raw_csv(spark, scratch, encoding="ISO-8859-1", multi_line=True)
+        assert got.columns == ["id", "free.text", "n"] and got.rdd.getNumPartitions() > 20
+        assert sorted((r[0], r[1] or "", r[2]) for r in got.collect()) == sorted((part + i, t, n) for part in "ab" for i, t, n in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
