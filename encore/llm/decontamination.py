@@ -3,8 +3,8 @@
 The benchmark's windows of consecutive words become a hash set that is
 broadcast to the tasks; every document is scanned once, hash hits are verified
 word by word, and the hit words are counted or cut out.  A benchmark too large
-for one broadcast is split into slices of bounded size that are scanned one
-after another.
+for one broadcast is split into slices of bounded size; after each one what was
+found is written and the broadcast is freed.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.batches import LOWER, named, portions, texts
+from encore.session import materialize
 
-# Benchmark text per broadcast.
-SLICE_BYTES = 4 << 20
+# Benchmark text per broadcast.  A broadcast takes some 25 bytes for each word.
+SLICE_BYTES = 32 << 20
 
 # Lower-cases A-Z and turns every ASCII character that is no letter or digit
 # into a space, so that splitting leaves the words.
@@ -39,32 +40,45 @@ class BenchmarkWindows:
 
     def __init__(self, items: list[tuple[object, str | None]], size: int = 13):
         self.vocabulary: dict[bytes, int] = {}
-        found: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for item, text in items:
+        self.items = sorted({str(item) for item, _ in items if item is not None})
+        number, codes, counts = {name: i for i, name in enumerate(self.items)}, [], []
+        for _, text in items:
             words = (text or "").encode().translate(_WORDS).split()
-            codes = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
-            n = min(size, len(codes))
-            for i in range(len(codes) - n + 1) if n else ():
-                ids = found.setdefault(n, {}).setdefault(tuple(codes[i : i + n]), set())
-                if item is not None:
-                    ids.add(str(item))
-        self.items = sorted({i for by in found.values() for ids in by.values() for i in ids})
-        number = {name: i for i, name in enumerate(self.items)}
-        self.tables = {n: self._table(n, by, number) for n, by in found.items()}
-
-    @staticmethod
-    def _table(n: int, by: dict[tuple[int, ...], set[str]], number: dict[str, int]) -> tuple:
-        codes = np.array(list(by), np.int64).reshape(-1, n)
-        owners = [sorted(number[i] for i in ids) for ids in by.values()]
+            codes.append(np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words), np.int32, len(words)))
+            counts.append(len(words))
+        # All words of all items; a window is told by its first.
+        self.codes = np.concatenate(codes) if codes else np.zeros(0, np.int32)
+        counts, owners = np.array(counts, np.int64), np.array([number.get(str(i), -1) if i is not None else -1 for i, _ in items], np.int32)
+        firsts, widths = np.cumsum(counts) - counts, np.minimum(counts, size)
+        self.tables = {}
+        for n in np.unique(widths[widths > 0]).tolist():
+            own = np.flatnonzero(widths == n)
+            windows = counts[own] - n + 1
+            at = np.repeat(firsts[own] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            self.tables[n] = self._table(n, at, np.repeat(owners[own], windows))
+
+    def _hashes(self, codes: np.ndarray, at: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(at), np.uint64)
+        for k, factor in enumerate(factors):
+            out += (codes[at + k].astype(np.uint64) + np.uint64(1)) * factor
+        return out
+
+    def _table(self, n: int, at: np.ndarray, owner: np.ndarray) -> tuple:
+        """Of all windows of ``n`` words: the hash factors; the sorted hashes of
+        the distinct ones; where each begins, how many items have it, and which."""
         random = np.random.default_rng(n)
         while True:  # until no two different windows share a hash
             factors = random.integers(1, 2**63, n, np.uint64) | np.uint64(1)
-            hashes = (codes.astype(np.uint64) + np.uint64(1)) @ factors
-            order = np.argsort(hashes)
-            if len(np.unique(hashes)) == len(hashes):
+            hashes = self._hashes(self.codes, at, factors)
+            order = np.lexsort((owner, hashes))
+            hashes, begins, who = hashes[order], at[order], owner[order]
+            new = np.append(True, hashes[1:] != hashes[:-1])
+            same = np.flatnonzero(~new)
+            if all((self.codes[begins[same] + k] == self.codes[begins[same - 1] + k]).all() for k in range(n)):
                 break
-        owners = [owners[i] for i in order]
-        return factors, hashes[order], codes[order], np.fromiter(map(len, owners), np.int64, len(owners)), np.array([i for o in owners for i in o], np.int64)
+        told = (new | np.append(True, who[1:] != who[:-1])) & (who >= 0)
+        sizes = np.add.reduceat(told.astype(np.int64), np.flatnonzero(new))
+        return factors, hashes[new], begins[new], sizes, who[told]
 
     def scan(self, items: list[bytes]) -> tuple[list[int], list[np.ndarray], list[list[str]]]:
         """For each text its number of words, the places of the words that lie
@@ -72,8 +86,8 @@ class BenchmarkWindows:
         get, codes, counts = self.vocabulary.get, [], []
         for t in items:
             words = t.translate(_WORDS).split()
-            codes.append(np.fromiter(map(get, words, repeat(-1)), np.int64, len(words)))
-            codes.append(np.array([-1]))
+            codes.append(np.fromiter(map(get, words, repeat(-1)), np.int32, len(words)))
+            codes.append(np.array([-1], np.int32))
             counts.append(len(words))
         flat = np.concatenate(codes) if codes else np.zeros(0, np.int64)
         firsts = np.concatenate([[0], np.cumsum(np.array(counts, np.int64) + 1)])
@@ -81,19 +95,20 @@ class BenchmarkWindows:
         known = np.minimum.accumulate(np.where(flat < 0, place, len(flat))[::-1])[::-1] - place
         change = np.zeros(len(flat) + 1, np.int64)
         pairs = [np.zeros((0, 2), np.int64)]
-        for n, (factors, hashes, windows, sizes, owners) in self.tables.items():
-            at = np.flatnonzero(known >= n)
+        for n, (factors, hashes, begins, sizes, owners) in self.tables.items():
+            at, ends = np.flatnonzero(known >= n), np.cumsum(sizes)
             for at in np.array_split(at, len(at) // 100_000 + 1):
-                here = flat[at[:, None] + np.arange(n)]
-                h = (here.astype(np.uint64) + np.uint64(1)) @ factors
+                h = self._hashes(flat, at, factors)
                 k = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
-                hit = hashes[k] == h
-                hit[hit] = (windows[k[hit]] == here[hit]).all(axis=1)
+                hit = np.flatnonzero(hashes[k] == h)
+                at, k = at[hit], k[hit]
+                # Hits are compared word by word.
+                words = np.arange(n)
+                hit = (self.codes[begins[k][:, None] + words] == flat[at[:, None] + words]).all(axis=1)
                 at, k = at[hit], k[hit]
                 np.add.at(change, at, 1)
                 np.add.at(change, at + n, -1)
                 text = np.searchsorted(firsts, at, "right") - 1
-                ends = np.cumsum(sizes)
                 own = np.repeat(ends[k] - sizes[k], sizes[k]) + np.arange(sizes[k].sum()) - np.repeat(np.cumsum(sizes[k]) - sizes[k], sizes[k])
                 pairs.append(np.unique(np.stack([np.repeat(text, sizes[k]), owners[own]], 1), axis=0))
         covered = np.flatnonzero(np.cumsum(change[:-1]) > 0)
@@ -160,6 +175,9 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, ite
                     )
 
         found = found.mapInArrow(scan, kinds)
+        if not last:
+            found = materialize(found)
+            shared.destroy()
     return found
 
 

@@ -62,6 +62,10 @@ def test_contamination_equals_brute_force(spark, docs, slice_bytes):
     kept = decontamination.decontaminate(docs, bench, slice_bytes=slice_bytes)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, (n, h, _) in want.items() if not h or 20 * len(h) < n}
+    cut = {r.doc_id: r.text for r in decontamination.decontaminate(docs, bench, remove="words", slice_bytes=slice_bytes).collect()}
+    for row in rows:
+        hit = set(want[row.doc_id][1])
+        assert _split(cut[row.doc_id], word) == [w for i, w in enumerate(_split(row.text, word)) if i not in hit]
 
 
 @pytest.mark.parametrize("window", [1, 4, 13])
