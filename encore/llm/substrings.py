@@ -4,8 +4,9 @@ Every window of consecutive words has a minimiser: the least of its words in a
 fixed random order that puts long words first.  Neighbouring windows with the
 same minimiser travel as one packed string to the minimiser's bucket, where
 sorting brings equal windows together and shows the smallest document of each.
-Equal strings of one portion of documents travel once: all but the smallest
-document's are decided on the spot.
+A string that a task has sent before, from a smaller document, is decided on the
+spot, so a passage that every document has reaches its bucket about once for
+each task, however many documents there are.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from encore.llm.batches import mixed, numbered_columns, portions, texts, word_ha
 # Text whose windows one bucket gets, on average.
 BUCKET_BYTES = 2 << 20
 _PORTION_BYTES = 2 << 20
+# Strings that a task remembers having sent; then it starts anew.
+SENT_STRINGS = 200_000
+_NO_DOCUMENT = np.iinfo(np.int64).max
 _WORD = re.compile(rb"[^ \t-\r]+")
 _PACKED = "bucket int, strings int, places int, size int, packed binary"
 
@@ -59,8 +63,9 @@ def _merged(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.nd
     return doc[start], first[start], (reach - lift)[np.append(start[1:], len(doc)) - 1]
 
 
-def _strings(ids: np.ndarray, items: list[bytes], window: int, buckets: int) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Packed rows of one portion of documents."""
+def _strings(ids: np.ndarray, items: list[bytes], window: int, buckets: int, sent: dict[bytes, int]) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Packed rows of one portion of documents.  ``sent`` has the strings that
+    this task has sent to their buckets, with the smallest document of each."""
     packed, starts, firsts = words(items)
     hashes = word_hashes(packed, starts)
     if len(hashes) < window:
@@ -86,6 +91,12 @@ def _strings(ids: np.ndarray, items: list[bytes], window: int, buckets: int) ->
     group = np.cumsum(fresh) - 1
     at, place, size = at[by], (begin - firsts[doc[begin]])[by], (end - begin)[by]
     smallest = at == at[lead][group]
+    named = [text[k] for k in lead.tolist()]
+    known = np.fromiter((sent.get(t, _NO_DOCUMENT) for t in named), np.int64, len(named)) < at[lead]
+    smallest &= ~known[group]
+    if len(sent) > SENT_STRINGS:
+        sent.clear()
+    sent.update((t, d) for t, d, k in zip(named, at[lead].tolist(), known.tolist()) if not k)
     done = _merged(at[~smallest], place[~smallest], (place + size)[~smallest])
     if len(done[0]):
         # Ranges that are decided need no bucket of their own kind.
@@ -95,6 +106,9 @@ def _strings(ids: np.ndarray, items: list[bytes], window: int, buckets: int) ->
     place = place[smallest]
     bucket = (mixed(least[begin][by][lead]) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
+    order = order[times[order] > 0]
+    if not len(order):
+        return
     edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0))
     for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(order)]):
         some = order[a:b]
@@ -164,10 +178,11 @@ def repeated_ranges(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     buckets = total // BUCKET_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}
         for batch in batches:
             every, ids = texts(batch, "text"), batch.column("id").to_numpy()
             for a, b in portions(every, _PORTION_BYTES):
-                rows = list(_strings(ids[a:b], every[a:b], window, buckets))
+                rows = list(_strings(ids[a:b], every[a:b], window, buckets, sent))
                 if rows:
                     kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["bucket", "strings", "places", "size", "packed"])

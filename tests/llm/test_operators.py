@@ -71,6 +71,7 @@ def test_contamination_equals_brute_force(spark, docs, slice_bytes):
 @pytest.mark.parametrize("window", [1, 4, 13])
 def test_repeated_passages_equal_brute_force(docs, window, monkeypatch):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(substrings, "_PORTION_BYTES", 3000)
     rows, first = docs.collect(), {}
     for row in rows:
         w = _split(row.text)
@@ -89,6 +90,18 @@ def test_repeated_passages_equal_brute_force(docs, window, monkeypatch):
     assert {i: hashlib.sha256(" ".join(_split(t)).encode()).hexdigest() for i, t in left.items()} == {i: v[2] for i, v in want.items()}
 
 
+def test_common_passage_travels_once_for_each_task():
+    """Portions of documents that all have one passage, in one task."""
+    passage = " ".join(f"word{i}" for i in range(40)).encode()
+    sent, strings = {}, []
+    for start in range(0, 1000, 10):
+        ids = np.arange(start, start + 10)
+        rows = list(substrings._strings(ids, [b"start%d " % i + passage for i in ids], 13, 50, sent))
+        strings.append(sum(r[1] for r in rows))
+    # What is left are the windows with each document's own first word.
+    assert max(strings[1:]) <= 2 * 10
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def fingerprint(text):
         w = _split(_lower(text))
