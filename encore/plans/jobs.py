@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.classification import GBTClassificationModel
 
+from encore.functions.columns import season_start_year
 from encore.operators import audience, encoding, folds, modeling, profile, reports, summaries
 from encore.plans import features
 from encore.session import checkpoint_dir, materialize
@@ -136,7 +137,32 @@ def subscriber_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def performer_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many patrons every two performers share, to plan packages."""
-    return audience.performer_overlap(ticket_concert_join(spark, tables_dir))
+    return audience.performer_overlap(audience.performers_heard(ticket_concert_join(spark, tables_dir)))
+
+
+def box_office_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, seats and patrons per concert set, venue, season and overall."""
+    return audience.box_office(tables(spark, tables_dir, ("tickets",))["tickets"])
+
+
+def new_buyer_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New ticket buyers who subscribed later, by what brought them."""
+    t = tables(spark, tables_dir, ("tickets", "subscriptions"))
+    return audience.new_buyer_conversion(t["tickets"], t["subscriptions"])
+
+
+def concert_recommendations(spark: SparkSession, tables_dir: str, season: int = summaries.DEFAULT_CUTOFF) -> DataFrame:
+    """Three concerts of ``season`` for every earlier ticket buyer."""
+    t = tables(spark, tables_dir, ("tickets", "concerts"))
+    offered = t["concerts"].where(season_start_year("season") == season)
+    heard = audience.performers_heard(summaries.ticket_concert_join(t["tickets"], t["concerts"], season))
+    return audience.concert_recommendations(heard, offered)
+
+
+def mailing_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patrons, subscribers and people within 50 km of every postal code."""
+    t = tables(spark, tables_dir, ("accounts", "subscriptions", "zipcodes"))
+    return audience.mailing_areas(summaries.account_zip_fields(t["accounts"]), t["subscriptions"], summaries.zip_dimension(t["zipcodes"]))
 
 
 def zip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

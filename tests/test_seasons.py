@@ -16,6 +16,10 @@ from encore.sources.tables import load_tables
     [
         (jobs.subscriber_retention, sql.SUBSCRIBER_RETENTION_SQL),
         (jobs.performer_audience_overlap, sql.PERFORMER_AUDIENCE_OVERLAP_SQL),
+        (jobs.box_office_report, sql.BOX_OFFICE_REPORT_SQL),
+        (jobs.new_buyer_conversion, sql.NEW_BUYER_CONVERSION_SQL),
+        (jobs.concert_recommendations, sql.CONCERT_RECOMMENDATIONS_SQL),
+        (jobs.mailing_areas, sql.MAILING_AREAS_SQL),
         (seasons.feature_table_as_of, sql.FEATURE_TABLE_AS_OF_SQL),
     ],
 )
