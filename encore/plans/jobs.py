@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.classification import GBTClassificationModel
 
 from encore.functions.columns import season_start_year
-from encore.operators import audience, encoding, folds, modeling, profile, reports, summaries
+from encore.operators import audience, encoding, folds, modeling, profile, reports, segments, summaries
 from encore.plans import features
 from encore.session import checkpoint_dir, materialize
 from encore.sources.csv import read_features_csv, write_features_csv
@@ -165,6 +165,18 @@ def mailing_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.mailing_areas(summaries.account_zip_fields(t["accounts"]), t["subscriptions"], summaries.zip_dimension(t["zipcodes"]))
 
 
+def patron_segments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The segment of every patron.  ``<output>/description`` gets the size and
+    the mean measures of each segment."""
+    output = output or work_dir(spark, "patron-segments")
+    t = tables(spark, tables_dir, ("accounts", "subscriptions", "tickets", "concerts"))
+    history = summaries.ticket_history(t["tickets"], t["concerts"])
+    patrons = segments.patron_measures(t["accounts"], summaries.subscription_summary(t["subscriptions"]), history)
+    found = materialize(segments.segments(patrons))
+    write_table(segments.describe(found), os.path.join(output, "description"))
+    return found.select("account_id", "segment")
+
+
 def zip_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First postal row per clean five-digit code."""
     return summaries.zip_dimension(tables(spark, tables_dir, ("zipcodes",))["zipcodes"])

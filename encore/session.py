@@ -16,13 +16,16 @@ BROADCAST_MAX_BYTES = 64 << 20
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors share.
 
-    It is the one that the context or ``spark.checkpoint.dir`` names, else a
-    folder in the warehouse, which a cluster shares as well.
+    It is the one that the context or ``spark.checkpoint.dir`` names.  On a single
+    machine it may be left out; then a folder in the warehouse serves.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        sc.setCheckpointDir(folder or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 
