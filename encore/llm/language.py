@@ -17,10 +17,7 @@ UNKNOWN = "und"
 BITS = 15
 # Labelled documents of each language that the model learns from, about.
 TRAINING_DOCUMENTS = 4000
-# Number signs such as fractions and Roman numerals, which count as word
-# characters.  None lies beyond the first two planes.
-_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_OTHER = re.compile(rf"[\W\d_{_SIGNS}]+")
+_OTHER = re.compile(r"[\W\d_]+")
 
 
 def ngrams(items: list[bytes], bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +25,8 @@ def ngrams(items: list[bytes], bits: int = BITS) -> tuple[np.ndarray, np.ndarray
     number of the first of each text (and their count).  Only letters count;
     whatever lies between them is one space."""
     clean = [" " + _OTHER.sub(" ", t.decode("utf-8", "replace").lower()).strip() + " " for t in items]
-    clean = [t if len(t) > 2 else "" for t in clean]
+    # Number signs such as fractions count as word characters, but a text needs a letter.
+    clean = [t if any(map(str.isalpha, t)) else "" for t in clean]
     c = np.frombuffer("".join(clean).encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.fromiter(map(len, clean), np.int64, len(clean))
     grams, scrambled = [c], c
