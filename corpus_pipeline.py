@@ -7,9 +7,13 @@ last one adds the piece ids and the text decoded from them.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm import decontamination, pieces, quality, simhash, substrings
+from encore.session import checkpoint_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """All stages over the folder's documents.
+
+    What a stage keeps is written as Parquet under ``work`` and read by the next
+    one, so no stage is computed twice.  The last stage runs when its result is
+    read.  ``work`` must not hold an earlier run; it is a new folder under the
+    shared checkpoint folder if left out, and may be deleted after use.
+    """
+    work = work or os.path.join(checkpoint_dir(spark), f"corpus-{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, folder)
-    return docs
+    for name, stage in STAGES[:-1]:
+        kept = os.path.join(work, f"{name.replace(' ', '_')}.parquet")
+        stage(spark, docs, folder).write.parquet(kept)
+        docs = spark.read.parquet(kept)
+    return STAGES[-1][1](spark, docs, folder)
