@@ -5,7 +5,8 @@ field adds what they miss, such as a phone number whose country code is given
 once and left out later.  Its nodes are the words with digits or an at sign.
 Neighbouring nodes share potentials, and so do distant ones that repeat or
 resemble each other; loopy message passing makes their labels agree throughout
-a document.  The field learns from the patterns' own finds.
+a document.  The field learns from the patterns' own finds; what they left out
+though it repeats or resembles a find is no counterexample and teaches nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint,base:boolean>>"
 TRAINING_DOCUMENTS = 3000
 TRAINING_NODES = 50
 BITS = 14
+# How far words that repeat or resemble each other are expected to agree (a log
+# weight), before any text is seen.
+AGREEMENT = 10.0
 # How sure the field must be of a find of its own.
 SURE = 0.9
 # A clamped node's other labels.
@@ -158,7 +162,7 @@ class PersonalDataField:
 
     def __init__(self) -> None:
         n = len(KINDS) + 1
-        self.weights, self.next, self.same = np.zeros((1 << BITS, n)), np.zeros((n, n)), np.zeros(n)
+        self.weights, self.next, self.same = np.zeros((1 << BITS, n)), np.zeros((n, n)), np.full(n, AGREEMENT)
 
     def fit(self, features: np.ndarray, labels: np.ndarray, around: np.ndarray, steps: int = 200) -> PersonalDataField:
         """Maximises the pseudo-likelihood: the chance of each node's label given
@@ -166,11 +170,11 @@ class PersonalDataField:
         and counts of those joined from afar)."""
         count, n = len(labels), len(self.same)
         if not count:
-            self.weights[:, 0] = 1
+            self.weights[:, 0], self.same = 1, np.zeros(n)
             return self
         before, after, far = np.split(around, 3, axis=1)
         known, rate = np.eye(n)[labels], 1 / (2 + features.shape[1])
-        now = [self.weights, self.next, self.same]
+        now = expected = [self.weights, self.next, self.same]
         ahead = [x.copy() for x in now]
         for step in range(1, steps + 1):
             w, t, s = ahead
@@ -179,7 +183,7 @@ class PersonalDataField:
             wrong = score / score.sum(axis=1, keepdims=True) - known
             slope = np.stack([np.bincount(features.ravel(), np.repeat(wrong[:, k], features.shape[1]), len(w)) for k in range(n)], 1)
             slopes = [slope, before.T @ wrong + wrong.T @ after, (far * wrong).sum(axis=0)]
-            new = [x - rate * (g / count + 1e-5 * x) for x, g in zip(ahead, slopes)]
+            new = [x - rate * (g / count + 1e-5 * (x - e)) for x, e, g in zip(ahead, expected, slopes)]
             ahead = [b + (step - 1) / (step + 2) * (b - a) for a, b in zip(now, new)]
             now = new
         self.weights, self.next, self.same = now[0], now[1], np.maximum(now[2], 0)
@@ -256,7 +260,8 @@ def fit(docs: DataFrame, *, text: str = "text", training: int = TRAINING_DOCUMEN
                 around[b, :n], around[a, n : 2 * n] = one[graph.labels[a]], one[graph.labels[b]]
                 for a, b in (graph.skip.T, graph.skip.T[::-1]):
                     np.add.at(around[:, 2 * n :], a, one[graph.labels[b]])
-                at = np.unique(np.linspace(0, len(around) - 1, min(len(around), TRAINING_NODES)).astype(int))
+                clear = np.flatnonzero((graph.labels > 0) | (around[:, 2 * n + 1 :].sum(axis=1) == 0))
+                at = clear[np.unique(np.linspace(0, len(clear) - 1, min(len(clear), TRAINING_NODES)).astype(int))]
                 if len(at):
                     yield pa.RecordBatch.from_arrays([pa.array(graph.features[at].tolist(), pa.list_(pa.int64())), pa.array(graph.labels[at]), pa.array(around[at].tolist(), pa.list_(pa.float64()))], names=["features", "label", "around"])
 

@@ -81,3 +81,13 @@ def test_pipeline_stages(spark, folder, texts):
     assert set(kept["repeated passages"]) == set(texts) and len(kept["repeated passages"][60] or "") <= len(texts[0])
     assert set(kept["decontamination"]) == {r.doc_id for r in jobs.contamination(spark, folder).collect() if not r.contaminated}
     assert all(r.decoded_text == (r.text or "") for r in left["pieces"].collect())
+
+
+def test_pipeline_reads_what_each_stage_has_written(spark, folder, tmp_path):
+    got = corpus_pipeline.run(spark, folder, f"{tmp_path}/work")
+    written = {name: spark.read.parquet(f"{tmp_path}/work/{name}.parquet").count() for name in ("quality", "near_copies", "repeated_passages", "decontamination")}
+    assert [*written.values()] == sorted(written.values(), reverse=True) and got.count() == written["decontamination"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+    assert sorted(map(tuple, got.select("doc_id", "decoded_text").collect())) == sorted(map(tuple, docs.select("doc_id", "decoded_text").collect()))

@@ -76,6 +76,22 @@ def test_field_adds_repeated_numbers_only(spark):
     assert plain == {i: _expected(t) for i, t, _ in _documents(400)}
 
 
+def test_distant_repeats_share_a_label(spark):
+    """A number found once is found again in another notation; numbers that
+    repeat nothing found, or only each other, stay out."""
+    field = personal_data.fit(spark.createDataFrame([*_documents(400)], "doc_id long, text string, base string"))
+    texts = {
+        "Call +1 (743) 555-3824 today. " + "So they said. " * 50 + "The old line was 7435553824, they said.": ["7435553824"],
+        "It took 4111111111111111 first. " + "So they said. " * 50 + "Then 4111.1111.1111.1111 as well.": ["4111.1111.1111.1111"],
+        "The old line was 7435553824. " + "So they said. " * 50 + "Again 7435553824 in 1987, and 1987 boats.": [],
+        "Call +1 (743) 555-3824 today. In 743 we sold 3824 boats, and 743 more.": [],
+    }
+    found = field.find([*texts])
+    assert [[t[a:b] for a, _, b, base in spans if not base] for t, spans in zip(texts, found)] == [*texts.values()]
+    field.same[:] = 0
+    assert all(base for spans in field.find([*texts]) for *_, base in spans)
+
+
 def test_without_documents_the_field_adds_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     field = personal_data.fit(none)
