@@ -266,9 +266,12 @@ def fit(docs: DataFrame, *, text: str = "text", training: int = TRAINING_DOCUMEN
                     yield pa.RecordBatch.from_arrays([pa.array(graph.features[at].tolist(), pa.list_(pa.int64())), pa.array(graph.labels[at]), pa.array(around[at].tolist(), pa.list_(pa.float64()))], names=["features", "label", "around"])
 
     # At most ``training * TRAINING_NODES`` rows, about.
-    found = chosen.mapInArrow(learn, "features array<bigint>, label bigint, around array<double>").orderBy("label", "features", "around").toArrow().combine_chunks()
+    found = chosen.mapInArrow(learn, "features array<bigint>, label bigint, around array<double>").toArrow().combine_chunks()
     wide = lambda name, kind: np.array(found[name].to_pylist(), kind).reshape(found.num_rows, -1 if found.num_rows else 3)
-    return PersonalDataField().fit(wide("features", np.int64), found["label"].to_numpy(), wide("around", float))
+    features, labels, around = wide("features", np.int64), found["label"].to_numpy(), wide("around", float)
+    # Sums round alike whatever order the rows came in.
+    order = np.lexsort(np.column_stack([around, features, labels]).T)
+    return PersonalDataField().fit(features[order], labels[order], around[order])
 
 
 def find_personal_data(docs: DataFrame, field: PersonalDataField, *, text: str = "text", into: str = "spans") -> DataFrame:
