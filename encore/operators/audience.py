@@ -152,8 +152,9 @@ def concert_recommendations(heard: DataFrame, offered: DataFrame, count: int = 3
 
     ``heard`` is the result of :func:`performers_heard`; ``offered`` has
     ``concert_name`` and ``who``.  A concert's score is the mean overlap of all
-    pairs of a performer heard and one on offer.  Accounts that heard the same
-    performers are scored once.
+    pairs of a performer heard and one on offer.  Each account's scores are summed
+    up within its row, from a small table that all tasks share: its pairs of
+    performers and concerts are never rows of their own.
     """
     heard = materialize(heard)
     overlap = materialize(performer_overlap(heard).select("performer_a", "performer_b", "overlap"))
@@ -170,18 +171,26 @@ def concert_recommendations(heard: DataFrame, offered: DataFrame, count: int = 3
         .groupBy(F.col("performer_a").alias("name"), "concert_name")
         .agg(F.sum(F.col("overlap") * F.col("share")).alias("fit"))
     )
-    best = Window.partitionBy("names").orderBy(F.desc("score"), "concert_name")
-    offers = (
-        heard.select("names").distinct()
-        .select("names", F.explode("names").alias("name"))
-        .join(broadcast_if_small(fits), "name")
-        .groupBy("names", "concert_name")
-        .agg(F.round(F.sum("fit") / F.size(F.first("names")), 9).alias("score"))
-        .where("score > 0")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= count)
-    )
-    return heard.join(offers, "names").select(key, "rank", "concert_name", "score")
+    fits = materialize(fits)
+    # One row: the concerts in order of their names, and for each performer how
+    # well every one of them fits.
+    by_performer = (
+        fits.select("name").distinct()
+        .crossJoin(programme.select("concert_name").distinct())
+        .join(fits, ["name", "concert_name"], "left")
+        .groupBy("name")
+        .agg(F.array_sort(F.collect_list(F.struct("concert_name", F.coalesce("fit", F.lit(0.0)).alias("fit")))).alias("row"))
+    )
+    table = by_performer.agg(
+        F.first("row.concert_name").alias("concerts"), F.map_from_entries(F.collect_list(F.struct("name", "row.fit"))).alias("fits")
+    )
+    known = F.filter(F.transform("names", lambda name: F.try_element_at("fits", name)), lambda row: row.isNotNull())
+    nothing = F.transform("concerts", lambda _: F.lit(0.0))
+    total = F.aggregate(known, nothing, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b))
+    score = lambda fit, concert: F.struct((-F.round(fit / F.size("names"), 9)).alias("below"), concert.alias("concert_name"))
+    best = F.slice(F.array_sort(F.filter(F.zip_with(total, "concerts", score), lambda offer: offer["below"] < 0)), 1, count)
+    offers = heard.join(F.broadcast(table)).select(key, F.posexplode(best).alias("place", "offer"))
+    return offers.select(key, (F.col("place") + 1).alias("rank"), "offer.concert_name", (-F.col("offer.below")).alias("score"))
 
 
 EARTH_RADIUS_KM = 6371.0

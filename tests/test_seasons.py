@@ -67,3 +67,12 @@ def test_scores_all_accounts_outside_the_labelled_set(spark):
     rows = scored.collect()
     assert sorted(r.account_id for r in rows) == wanted
     assert all(0 <= r.probability <= 1 for r in rows)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recommendations_are_scored_within_the_row(spark):
+    """No row for each account's performers and concerts is made, sorted or shuffled."""
+    assert "hashpartitioning(names" not in _plan(jobs.concert_recommendations(spark, data_dir("sf0.001")))
