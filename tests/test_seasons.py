@@ -98,3 +98,12 @@ def test_numbers_stand_for_catalogue_texts(spark):
             counts.append(sorted(r[0] for r in joined.groupBy(text).count().select("count").collect()))
             assert (dict(joined.dtypes)[text] == "bigint") == numbered
         assert counts[0] == counts[1]
+
+
+def test_one_history_serves_labelled_and_other_accounts(spark, monkeypatch):
+    calls = []
+    counted = lambda *args, **named: calls.append(args) or summaries.ticket_history(*args, **named)
+    for module in (features, seasons):
+        monkeypatch.setattr(module, "ticket_history", counted, raising=False)
+    seasons.score_unlabelled_accounts(spark, data_dir("sf0.001"))
+    assert len(calls) == 1
